@@ -74,3 +74,9 @@ def local_date(ts: Column | str, unit: str = "ms", offset_hours: int = -5) -> Co
     ms_of_day = F.pmod(t, F.lit(_DAY_MS))
     day_index = ((t - ms_of_day) / F.lit(_DAY_MS)).cast("int")
     return F.date_add(F.lit("1970-01-01").cast("date"), day_index)
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone (UTC wall clock)."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)

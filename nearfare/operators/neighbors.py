@@ -119,15 +119,20 @@ def effective_ks(ks: Sequence[int], train_rows: int) -> list[tuple[int, int]]:
     return [(int(k), int(min(k, train_rows))) for k in ks]
 
 
+def _k_array(ks: Sequence[tuple[int, int]]) -> Column:
+    return F.array(*[F.struct(F.lit(a).alias("k_requested"), F.lit(b).alias("k")) for a, b in ks])
+
+
+def with_ks(df: DataFrame, ks: Sequence[tuple[int, int]]) -> DataFrame:
+    """One copy of every row per requested K, with ``k_requested`` and effective ``k``."""
+    return df.withColumn("_kk", F.explode(_k_array(ks))).withColumns(
+        {"k_requested": F.col("_kk.k_requested"), "k": F.col("_kk.k")}
+    ).drop("_kk")
+
+
 def neighbors_for_ks(ranked: DataFrame, ks: Sequence[tuple[int, int]]) -> DataFrame:
     """Expand ranked pairs to one row per (k_requested, pair) with ``rank <= k``."""
-    kk = F.array(*[F.struct(F.lit(a).alias("k_requested"), F.lit(b).alias("k")) for a, b in ks])
-    return (
-        ranked.withColumn("_kk", F.explode(kk))
-        .where(F.col("rank") <= F.col("_kk.k"))
-        .withColumns({"k_requested": F.col("_kk.k_requested"), "k": F.col("_kk.k")})
-        .drop("_kk")
-    )
+    return with_ks(ranked, ks).where(F.col("rank") <= F.col("k"))
 
 
 def neighbor_summary(ranked_k: DataFrame, keys: Sequence[str] = ("k_requested", "query_id")) -> DataFrame:
@@ -153,11 +158,8 @@ def predictions(
     null prediction and a zero count.
     """
     summary = neighbor_summary(neighbors_for_ks(ranked, ks))
-    kk = F.array(*[F.struct(F.lit(a).alias("k_requested"), F.lit(b).alias("k")) for a, b in ks])
     base_cols = [F.col(id_col).alias("query_id")] + ([F.col(label_col).alias("_label")] if label_col else []) + [F.col(c) for c in extra]
-    base = test.select(*base_cols).withColumn("_kk", F.explode(kk)).select(
-        "*", F.col("_kk.k_requested").alias("k_requested"), F.col("_kk.k").alias("k")
-    ).drop("_kk")
+    base = with_ks(test.select(*base_cols), ks)
     joined = base.join(summary, ["k_requested", "query_id"], "left")
     out = joined.select(
         "k_requested", "k", "query_id",

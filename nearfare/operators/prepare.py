@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearfare.functions.slots import with_slot
+from nearfare.functions.slots import epoch_micros, with_slot
 from nearfare.session import broadcast_if_small
 from nearfare.sources.tables import WEATHER_MEASURES
 
@@ -80,19 +80,14 @@ def latest_version(df: DataFrame, key: str = "id", version: str = "landed_at") -
     ``min(struct(-version, row))``. They are equal exactly when all winners are.
     Partial aggregation keeps a hot key from reaching one task whole.
     """
-    rest = [c for c in df.columns if c not in (key, version)]
-    v_num = F.unix_micros(F.col(version))
+    rest = [c for c in df.columns if c != key]
+    v_num = epoch_micros(F.col(version))
     agg = df.groupBy(key).agg(
         F.max(F.struct(v_num.alias("_v"), *[F.col(c) for c in rest])).alias("_hi"),
         F.min(F.struct((-v_num).alias("_v"), *[F.col(c) for c in rest])).alias("_lo"),
     )
     kept = agg.where(_all_equal("_hi", "_lo", rest))
-    out = [
-        F.col(key) if c == key
-        else F.timestamp_micros(F.col("_hi._v")).alias(c) if c == version
-        else F.col(f"_hi.{c}").alias(c)
-        for c in df.columns
-    ]
+    out = [F.col(key) if c == key else F.col(f"_hi.{c}").alias(c) for c in df.columns]
     return kept.select(*out)
 
 

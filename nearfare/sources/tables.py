@@ -20,7 +20,7 @@ RIDE_CSV_FIELDS = [
     T.StructField("product_id", T.StringType()),
     T.StructField("name", T.StringType()),
 ]
-RIDES_SCHEMA = T.StructType(RIDE_CSV_FIELDS + [T.StructField("landed_at", T.TimestampType())])
+RIDES_SCHEMA = T.StructType(RIDE_CSV_FIELDS + [T.StructField("landed_at", T.TimestampNTZType())])
 
 # Weather feed: the eight CSV columns in feed order, then landing metadata.
 WEATHER_CSV_FIELDS = [
@@ -33,7 +33,7 @@ WEATHER_CSV_FIELDS = [
     T.StructField("humidity", T.FloatType()),
     T.StructField("wind", T.FloatType()),
 ]
-WEATHER_SCHEMA = T.StructType(WEATHER_CSV_FIELDS + [T.StructField("landed_at", T.TimestampType())])
+WEATHER_SCHEMA = T.StructType(WEATHER_CSV_FIELDS + [T.StructField("landed_at", T.TimestampNTZType())])
 
 WEATHER_MEASURES = ["temp", "clouds", "pressure", "rain", "humidity", "wind"]
 
@@ -50,7 +50,7 @@ FEED_LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
     T.StructField("line", T.StringType()),
-    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
 ])
 
 EMBEDDINGS_SCHEMA = T.StructType([
