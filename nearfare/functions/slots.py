@@ -77,6 +77,17 @@ def local_date(ts: Column | str, unit: str = "ms", offset_hours: int = -5) -> Co
 
 
 def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone (UTC wall clock)."""
+    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone (UTC wall clock).
+
+    Built from the wall-clock fields, which for a zone-less timestamp never
+    consult the session time zone.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    days = F.unix_date(c.cast("date")).cast("long")
+    seconds = F.extract(F.lit("SECOND"), c)
+    return (
+        days * F.lit(86_400_000_000)
+        + F.hour(c).cast("long") * F.lit(3_600_000_000)
+        + F.minute(c).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )

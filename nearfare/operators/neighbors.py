@@ -92,6 +92,46 @@ def pair_distances(
     return pair_table(cross_pairs(test, train, columns, id_col, label_col, **kwargs), distance, label_col is not None)
 
 
+# Above this many test x train pairs the grid-pruned search replaces the full scan.
+SCAN_PAIR_LIMIT = 20_000_000
+
+
+def ranked_neighbors(
+    test: DataFrame,
+    train: DataFrame,
+    distance: Distance,
+    columns: Sequence[str],
+    k_max: int,
+    numeric: Sequence[str] = (),
+    lower_bound_weight: float | None = None,
+    id_col: str = "id",
+    label_col: str | None = "label",
+    train_rows: int | None = None,
+    test_rows: int | None = None,
+    strategy: str = "auto",
+) -> DataFrame:
+    """Neighbour pairs with ``rank <= k_max`` for every test row, exactly.
+
+    ``strategy`` is ``'scan'`` (score every pair), ``'grid'`` (two-pass grid
+    search of :mod:`nearfare.operators.pruned`; needs ``lower_bound_weight``) or
+    ``'auto'``: the grid once the pair count passes :data:`SCAN_PAIR_LIMIT`.
+    """
+    n_train = train.count() if train_rows is None else train_rows
+    n_test = test.count() if test_rows is None else test_rows
+    k_max = max(k_max, 1)
+    if strategy == "auto":
+        big = n_train * n_test > SCAN_PAIR_LIMIT and n_train > 4 * k_max
+        strategy = "grid" if big and lower_bound_weight and numeric else "scan"
+    if strategy == "grid":
+        from nearfare.operators.pruned import pruned_neighbors
+
+        return pruned_neighbors(
+            test, train, columns, numeric, distance, k_max, lower_bound_weight, id_col, label_col, train_rows=n_train
+        )
+    pairs = pair_distances(test, train, distance, columns, id_col, label_col, train_rows=n_train, test_rows=n_test)
+    return rank_neighbors(pairs, k_max)
+
+
 def rank_neighbors(pairs: DataFrame, k_max: int) -> DataFrame:
     """Pairs with ``rank <= k_max`` per query, ``rank = 1 + #pairs strictly closer``.
 

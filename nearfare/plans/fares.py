@@ -82,18 +82,19 @@ def fare_split(
     return FareSplit(labeled, n, sides.drop("side"), m, sides, train, test, m - n_test, n_test)
 
 
-def _ranked(split_train: DataFrame, split_test: DataFrame, train_rows: int, test_rows: int, k_max: int, metric: str = "mixed", spec: D.FeatureSpec = RIDE_FEATURES) -> DataFrame:
-    pairs = NB.pair_distances(
-        split_test, split_train, ride_distance(spec, metric), list(spec.columns),
-        train_rows=train_rows, test_rows=test_rows,
+def _ranked(split_train: DataFrame, split_test: DataFrame, train_rows: int, test_rows: int, k_max: int, metric: str = "mixed", spec: D.FeatureSpec = RIDE_FEATURES, strategy: str = "auto") -> DataFrame:
+    bound = spec.numeric_weight if metric in ("mixed", "euclidean", "manhattan") else None
+    return NB.ranked_neighbors(
+        split_test, split_train, ride_distance(spec, metric), list(spec.columns), k_max,
+        numeric=list(spec.numeric), lower_bound_weight=bound,
+        train_rows=train_rows, test_rows=test_rows, strategy=strategy,
     )
-    return NB.rank_neighbors(pairs, max(k_max, 1))
 
 
-def fare_predictions_for(train: DataFrame, test: DataFrame, train_rows: int, test_rows: int, ks=SWEEP_KS, metric: str = "mixed", spec: D.FeatureSpec = RIDE_FEATURES, extra=()) -> DataFrame:
+def fare_predictions_for(train: DataFrame, test: DataFrame, train_rows: int, test_rows: int, ks=SWEEP_KS, metric: str = "mixed", spec: D.FeatureSpec = RIDE_FEATURES, extra=(), strategy: str = "auto") -> DataFrame:
     """Per (K, test row): rounded actual and prediction, neighbour count, k-th distance, error."""
     kk = NB.effective_ks(ks, train_rows)
-    ranked = _ranked(train, test, train_rows, test_rows, max(k for _, k in kk), metric, spec)
+    ranked = _ranked(train, test, train_rows, test_rows, max(k for _, k in kk), metric, spec, strategy)
     return NB.predictions(test, ranked, kk, extra=extra)
 
 
