@@ -52,10 +52,11 @@ def choose_grid(
 ) -> list[tuple[str, float, float]]:
     """Grid features with origin and cell side, from one aggregation of the training side.
 
-    Takes up to ``dims`` features with the widest 1st-99th percentile range and
-    cuts each into ``(train_rows / k) ** (1 / D)`` cells over that range.
+    Takes up to ``dims`` features with the widest 10th-90th percentile range and
+    cuts each into ``(train_rows / k) ** (1 / D)`` cells over that range, so a
+    few far-off values (such as zero-filled gaps) do not widen every cell.
     """
-    aggs = [F.percentile_approx(F.col(c).cast("double"), [0.01, 0.99], 1000).alias(f"p_{c}") for c in numeric]
+    aggs = [F.percentile_approx(F.col(c).cast("double"), [0.1, 0.9], 1000).alias(f"p_{c}") for c in numeric]
     row = train.agg(*aggs).first()
     spread = []
     for c in numeric:
