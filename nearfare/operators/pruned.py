@@ -5,9 +5,9 @@ feature: ``dist(q, t) >= w * |q_g - t_g|`` (``w`` is the numeric weight). So a
 training row can only be among a query's neighbours if it is close along every
 grid feature, which turns exact kNN into equi-joins on grid cells:
 
-* The grid covers the few numeric features with the widest spread. Cell sides
-  come from robust percentiles of the training side and are sized so that a
-  cell holds about ``k`` training rows, so cells shrink as the data grows.
+* The grid covers the few numeric features with the widest spread. Cells are
+  cubes whose side comes from robust percentiles of the training side, sized so
+  that a cell holds about ``k`` training rows; cells shrink as the data grows.
 * **Pass 1.** Each query meets every training row in its own cell and the
   adjacent cells (``3 ** D`` cells). Let ``d_k`` be the k-th smallest distance
   there and ``m`` the query's distance to the edge of that block of cells along
@@ -52,9 +52,9 @@ def choose_grid(
 ) -> list[tuple[str, float, float]]:
     """Grid features with origin and cell side, from one aggregation of the training side.
 
-    Takes up to ``dims`` features with the widest 10th-90th percentile range and
-    cuts each into ``(train_rows / k) ** (1 / D)`` cells over that range, so a
-    few far-off values (such as zero-filled gaps) do not widen every cell.
+    Takes up to ``dims`` features with the widest 10th-90th percentile range (so
+    a few far-off values, such as zero-filled gaps, do not widen the cells) and
+    one cell side for all of them.
     """
     aggs = [F.percentile_approx(F.col(c).cast("double"), [0.1, 0.9], 1000).alias(f"p_{c}") for c in numeric]
     row = train.agg(*aggs).first()
@@ -67,8 +67,13 @@ def choose_grid(
     chosen = spread[:dims]
     if not chosen:
         return []
-    bins = max(1.0, (train_rows / max(k, 1)) ** (1.0 / len(chosen)))
-    return [(c, lo, width / bins) for width, c, lo in chosen]
+    # The distance weighs every feature alike, so cells are cubes: one side for all
+    # features, sized so that the box spanned by the ranges holds about
+    # train_rows / k cells.
+    volume = math.prod(width for width, _, _ in chosen)
+    cells = max(1.0, train_rows / max(k, 1))
+    side = (volume / cells) ** (1.0 / len(chosen))
+    return [(c, lo, side) for _, c, lo in chosen]
 
 
 def _index(x: Column, origin: float, side: float) -> Column:
@@ -188,3 +193,60 @@ def pruned_neighbors(
     for p in parts:
         out = out.unionByName(p)
     return out
+
+
+def approximate_neighbors(
+    test: DataFrame,
+    train: DataFrame,
+    columns: Sequence[str],
+    numeric: Sequence[str],
+    distance,
+    k: int,
+    id_col: str = "id",
+    label_col: str | None = "label",
+    train_rows: int | None = None,
+    dims: int = 4,
+    broadcast_rows: int = 200_000,
+) -> DataFrame:
+    """At least k neighbours per query from its own and adjacent grid cells only.
+
+    This is the first pass of :func:`pruned_neighbors` without the exactness
+    check: rows just outside the block may be missed, which is the trade for
+    scoring about ``3 ** D`` cells per query. A query whose block holds fewer
+    than k rows is scored against every training row, so it always gets k.
+    """
+    n_train = train.count() if train_rows is None else train_rows
+    grid = choose_grid(train, numeric, k, n_train, dims)
+    q = _side(test, "q_", id_col, label_col, columns)
+    n = _side(train, "n_", id_col, label_col, columns)
+    labels = [F.col("q_label").alias("actual"), F.col("n_label").alias("neighbor_label")] if label_col else []
+
+    def ranked(pairs: DataFrame) -> DataFrame:
+        scored = pairs.select(
+            F.col("q_id").alias("query_id"), F.col("n_id").alias("neighbor_id"), *labels,
+            distance(prefixed("q_"), prefixed("n_")).alias("dist"),
+        ).where(F.col("dist").isNotNull())
+        w = Window.partitionBy("query_id").orderBy("dist")
+        return scored.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= F.lit(k))
+
+    if not grid:
+        return ranked(F.broadcast(q).crossJoin(n) if n_train > broadcast_rows else q.crossJoin(F.broadcast(n)))
+    q = q.withColumns({f"_qc_{g}": _index(F.col(f"q_{g}"), o, s) for g, o, s in grid})
+    n_cells = n.withColumn("_cell", F.struct(*[_index(F.col(f"n_{g}"), o, s).alias(g) for g, o, s in grid]))
+    block = q
+    for g, *_ in grid:
+        block = block.withColumn(f"_o_{g}", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
+        block = block.withColumn(f"_b_{g}", F.col(f"_qc_{g}") + F.col(f"_o_{g}"))
+    q_cols = [c for c in q.columns if not c.startswith("_")]
+    block = block.select(*q_cols, _cell("_b_", grid).alias("_cell"))
+    near = ranked(block.join(n_cells, "_cell"))
+    counts = near.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"))
+    short = q.select(*q_cols).join(counts.withColumnRenamed("query_id", "q_id"), "q_id", "left").where(
+        F.coalesce(F.col("_n"), F.lit(0)) < F.lit(k)
+    ).drop("_n")
+    enough = near.join(counts.where(F.col("_n") >= F.lit(k)), "query_id", "left_semi")
+    short_rows = short.count()
+    if short_rows == 0:
+        return enough
+    side = F.broadcast(short) if short_rows <= broadcast_rows else short.hint("shuffle_replicate_nl")
+    return enough.unionByName(ranked(n_cells.drop("_cell").crossJoin(side)))

@@ -248,3 +248,17 @@ def approx_error_quantiles(spark: SparkSession, folder: str, accuracy: int = 100
         "k_requested",
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
     )
+
+
+def approximate_knn_regress(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Predict test fares from approximate nearest neighbours (own and adjacent grid cells)."""
+    from nearfare.operators.pruned import approximate_neighbors
+
+    s = fare_split(spark, folder)
+    k_eff = min(k, s.train_rows)
+    near = approximate_neighbors(
+        s.test, s.train, list(RIDE_FEATURES.columns), NUMERIC,
+        lambda a, b: D.mixed(RIDE_FEATURES, a, b), max(k_eff, 1), train_rows=s.train_rows,
+    )
+    preds = NB.predictions(s.test, near, [(k, k_eff)])
+    return preds.select(F.col("query_id").alias("id"), "prediction", "neighbor_count")
