@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearfare.functions.distance import prefixed
+from nearfare.session import materialize
 
 # Relative and absolute slack on every bound, so float rounding of a distance
 # can never move a true neighbour outside the searched cells.
@@ -133,7 +134,9 @@ def pruned_neighbors(
         block = block.withColumn(f"_o_{g}", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
         block = block.withColumn(f"_b_{g}", F.col(f"_qc_{g}") + F.col(f"_o_{g}"))
     block = block.withColumn("_cell", _cell("_b_", grid))
-    first = ranked(score(block.select(*q_cols, "_cell").join(n_cells, "_cell")))
+    # About k rows per query; written once because both the radius test and the
+    # resolved answers read it.
+    first = materialize(ranked(score(block.select(*q_cols, "_cell").join(n_cells, "_cell"))))
 
     # Distance from each query to the edge of its 3**D block, along the nearest grid feature.
     margins = []

@@ -84,9 +84,8 @@ def fare_band_classify(spark: SparkSession, folder: str, k: int = 10) -> DataFra
     """Predict each test ride's fare band by plurality vote of its nearest training rides."""
     s = fare_split(spark, folder)
     k_eff = min(k, s.train_rows)
-    pairs = NB.pair_distances(s.test, s.train, lambda a, b: D.mixed(RIDE_FEATURES, a, b), list(RIDE_FEATURES.columns),
-                              train_rows=s.train_rows, test_rows=s.test_rows)
-    ranked = NB.rank_neighbors(pairs, k_eff).withColumn("_band", band_index(F.col("neighbor_label"), FARE_EDGES, 0))
+    ranked = _mixed_neighbors(s.test, s.train, k_eff, s.train_rows, s.test_rows).where(F.col("rank") <= F.lit(k_eff))
+    ranked = ranked.withColumn("_band", band_index(F.col("neighbor_label"), FARE_EDGES, 0))
     votes = NB.plurality_vote(ranked, ["query_id"], "_band")
     names = F.array(*[F.lit(b) for b in FARE_BANDS])
     test = s.test.select(F.col("id"), band_index(F.col("label"), FARE_EDGES, 0).alias("_actual"))
@@ -99,6 +98,13 @@ def fare_band_classify(spark: SparkSession, folder: str, k: int = 10) -> DataFra
     )
 
 
+def _mixed_neighbors(test: DataFrame, train: DataFrame, k: int, train_rows: int, test_rows: int) -> DataFrame:
+    return NB.ranked_neighbors(
+        test, train, lambda a, b: D.mixed(RIDE_FEATURES, a, b), list(RIDE_FEATURES.columns), max(k, 1),
+        numeric=NUMERIC, lower_bound_weight=RIDE_FEATURES.numeric_weight, train_rows=train_rows, test_rows=test_rows,
+    )
+
+
 def _mae_one(train: DataFrame, test: DataFrame, n_train: int, n_test: int, ks) -> DataFrame:
     preds = fare_predictions_for(train, test, n_train, n_test, ks=ks)
     return sweep_summary(preds, NB.effective_ks(ks, n_train))
@@ -133,17 +139,20 @@ def knn_cross_validation(spark: SparkSession, folder: str, folds: int = 5) -> Da
     tagged = materialize(hash_folds(s.subset, folds))
     fold_sizes = dict(tagged.groupBy("fold").count().collect())
     m = s.rows_used
-    k_max = max(min(k, m - fold_sizes.get(f, 0)) for k in SWEEP_KS for f in range(folds)) if m else 0
-    cols = list(RIDE_FEATURES.columns) + ["fold"]
-    pairs = NB.cross_pairs(tagged, tagged, cols, train_rows=m, test_rows=m).where(F.col("q_fold") != F.col("n_fold"))
-    scored = pairs.select(
-        F.col("q_id").alias("query_id"), F.col("n_id").alias("neighbor_id"), F.col("q_fold").alias("fold"),
-        F.col("q_label").alias("actual"), F.col("n_label").alias("neighbor_label"),
-        D.mixed(RIDE_FEATURES, D.prefixed("q_"), D.prefixed("n_")).alias("dist"),
-    )
-    ranked = NB.rank_neighbors(scored, max(k_max, 1))
     k_rows = [(f, kr, int(min(kr, m - fold_sizes.get(f, 0)))) for f in range(folds) for kr in SWEEP_KS]
     k_df = spark.createDataFrame(k_rows, "fold int, k_requested int, k int")
+    parts = []
+    for f in range(folds):
+        held = tagged.where(F.col("fold") == f).drop("fold")
+        rest = tagged.where(F.col("fold") != f).drop("fold")
+        n_held, n_rest = fold_sizes.get(f, 0), m - fold_sizes.get(f, 0)
+        if n_held == 0 or n_rest == 0:
+            continue
+        k_fold = max(min(k, n_rest) for k in SWEEP_KS)
+        parts.append(_mixed_neighbors(held, rest, k_fold, n_rest, n_held).withColumn("fold", F.lit(f)))
+    if not parts:
+        parts = [spark.createDataFrame([], "fold int, query_id string, neighbor_label double, dist double, rank int")]
+    ranked = reduce(DataFrame.unionByName, parts)
     nb = ranked.join(F.broadcast(k_df), "fold").where(F.col("rank") <= F.col("k"))
     summary = NB.neighbor_summary(nb)
     base = tagged.select(F.col("id").alias("query_id"), "label", "fold").join(F.broadcast(k_df), "fold")
@@ -188,9 +197,7 @@ def predict_unpriced_fares(spark: SparkSession, folder: str, k: int = 10) -> Dat
     kk = NB.effective_ks((k,), n_train)
     # Targets carry no fare; a null label keeps the pair layout of the labelled sides.
     targets = targets.withColumn("label", F.lit(None).cast("double"))
-    pairs = NB.pair_distances(targets, train, lambda a, b: D.mixed(RIDE_FEATURES, a, b), list(RIDE_FEATURES.columns),
-                              train_rows=n_train, test_rows=n_targets)
-    ranked = NB.rank_neighbors(pairs, max(kk[0][1], 1))
+    ranked = _mixed_neighbors(targets, train, kk[0][1], n_train, n_targets)
     preds = NB.predictions(targets, ranked, kk)
     return preds.select(F.col("query_id").alias("id"), "prediction", "neighbor_count")
 
