@@ -57,39 +57,36 @@ def hash_segments(df: DataFrame, id_col: str, salt: str, cuts: Sequence[int], co
 
     ``position`` is the 0-based place of the row in ``(md5(salt || id), id)`` order;
     with cuts ``[c1, c2]`` segment 0 holds positions below c1, segment 1 those in
-    ``[c1, c2)`` and segment 2 the rest.
+    ``[c1, c2)`` and segment 2 the rest. A row passes a cut when its bucket comes
+    after the cut's bucket; only rows in a bucket that holds a cut are ranked.
     """
     cuts = sorted(int(c) for c in cuts)
     hashed = _hashed(df, id_col, salt)
     starts = _bucket_starts(hashed)
-
-    def seg(pos: int) -> int:
-        return sum(1 for c in cuts if c <= pos)
-
-    rows = []
-    for bucket, start, count in starts:
-        inside = any(start < c < start + count for c in cuts)
-        rows.append((bucket, start, seg(start), inside))
-    spark = df.sparkSession
-    lookup_schema = T.StructType([
-        T.StructField("_b", T.IntegerType()),
-        T.StructField("_start", T.LongType()),
-        T.StructField("_seg", T.IntegerType()),
-        T.StructField("_split", T.BooleanType()),
-    ])
-    lookup = F.broadcast(spark.createDataFrame(rows, lookup_schema))
-    tagged = hashed.join(lookup, "_b")
-
-    whole = tagged.where(~F.col("_split")).withColumn(column, F.col("_seg"))
-    cut_case = F.lit(0)
-    boundary = tagged.where(F.col("_split"))
-    pos = F.col("_start") + F.row_number().over(Window.partitionBy("_b").orderBy("_h", id_col)) - 1
-    boundary = boundary.withColumn("_pos", pos)
+    # For each cut: the bucket holding position c and the offset of c inside it.
+    located = []
     for c in cuts:
-        cut_case = cut_case + F.when(F.col("_pos") >= F.lit(c), F.lit(1)).otherwise(F.lit(0))
-    boundary = boundary.withColumn(column, cut_case.cast("int")).drop("_pos")
+        spot = next(((b, c - s) for b, s, n in starts if s <= c < s + n), None)
+        located.append(spot if spot is not None else (1 << _PREFIX_HEX * 4, 0))
+    split_buckets = sorted({b for b, offset in located if offset > 0})
+
+    def segment(local: Column | None) -> Column:
+        total = F.lit(0)
+        for b, offset in located:
+            passed = F.col("_b") > F.lit(b)
+            if local is not None and offset > 0:
+                passed = passed | ((F.col("_b") == F.lit(b)) & (local >= F.lit(offset)))
+            elif offset == 0:
+                passed = F.col("_b") >= F.lit(b)
+            total = total + F.when(passed, F.lit(1)).otherwise(F.lit(0))
+        return total.cast("int")
+
+    in_split = F.col("_b").isin(split_buckets) if split_buckets else F.lit(False)
+    whole = hashed.where(~in_split).withColumn(column, segment(None))
+    local = F.row_number().over(Window.partitionBy("_b").orderBy("_h", id_col)) - 1
+    ranked = hashed.where(in_split).withColumn("_local", local).withColumn(column, segment(F.col("_local")))
     out_cols = df.columns + [column]
-    return whole.select(*out_cols).unionByName(boundary.select(*out_cols))
+    return whole.select(*out_cols).unionByName(ranked.select(*out_cols))
 
 
 def hash_positions(df: DataFrame, id_col: str, salt: str, column: str = "position") -> DataFrame:

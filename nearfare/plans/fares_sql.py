@@ -208,7 +208,7 @@ FROM pred WHERE k_requested = 10
 
 _FLAGSHIP = f"WITH labeled AS ({LABELED_RIDES_SQL}),\n{SPLIT_CTES}"
 
-REFERENCE_MODE_SQL = sweep_sql(
+LEGACY_TIME_MODE_SQL = sweep_sql(
     f"WITH labeled AS ({labeled_sql(ride_seconds=True, hourly=True)}),\n{SPLIT_CTES}",
     select="""
 SELECT ks.k_requested, ks.k, CAST((SELECT count(*) FROM labeled) AS BIGINT) AS rows_available,

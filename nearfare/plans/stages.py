@@ -1,6 +1,6 @@
 """Each step of the fare job exposed on its own, for inspection and testing.
 
-These jobs stop the flagship pipeline after one step: cleaning, slotting, the
+These jobs stop the flagship job after one step: cleaning, slotting, the
 weather join, the seeded split, pair scoring, ranking and error. They share the
 exact definitions used by :mod:`nearfare.plans.fares`.
 """

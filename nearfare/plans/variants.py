@@ -202,7 +202,7 @@ def predict_unpriced_fares(spark: SparkSession, folder: str, k: int = 10) -> Dat
     return preds.select(F.col("query_id").alias("id"), "prediction", "neighbor_count")
 
 
-def knn_sweep_reference_mode(spark: SparkSession, folder: str) -> DataFrame:
+def knn_sweep_legacy_time_mode(spark: SparkSession, folder: str) -> DataFrame:
     """The fare sweep with ride milliseconds read as seconds and hourly slots."""
     s = fare_split(spark, folder, ride_unit="s", bucket_minutes=60)
     preds = fare_predictions_for(s.train, s.test, s.train_rows, s.test_rows)
