@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,13 @@ SLOT_KEYS = ["location", *SLOT_KEY]
 
 
 def _exists(path: str) -> bool:
-    return os.path.isdir(path) and any(name.startswith(f"{BATCH_COLUMN}=") for name in os.listdir(path))
+    """Whether a state table has been written yet (works for any path Spark can read)."""
+    spark = SparkSession.getActiveSession()
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 def _ride_state(batch: DataFrame) -> DataFrame:
