@@ -18,7 +18,7 @@ from nearfare.operators import neighbors as NB
 from nearfare.operators.evaluation import sweep_summary
 from nearfare.operators.prepare import LABELED_COLUMNS, labeled_rides
 from nearfare.operators.sampling import floor_fraction, split_sides, take_fraction
-from nearfare.session import materialize
+from nearfare.session import materialize, write_table
 from nearfare.sources.tables import read_cab_rides, read_weather_readings
 
 # The ride record's features: numeric in summation order, then categorical.
@@ -40,11 +40,19 @@ def ride_distance(spec: D.FeatureSpec = RIDE_FEATURES, metric: str = "mixed") ->
     return lambda a, b: D.metric_distance(metric, spec, a, b)
 
 
-def build_labeled_rides(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """One row per priced, current ride that meets a weather reading in its place and slot."""
+def labeled_table(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The labelled rides as a lazy plan over the two feeds."""
     return labeled_rides(read_cab_rides(spark, folder), read_weather_readings(spark, folder), **options)
 
 
+def build_labeled_rides(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
+    """Write the labelled table: one row per priced, current ride that meets a reading in its slot.
+
+    Written to ``output`` as Parquet when given, else to the session's checkpoint folder.
+    """
+    return write_table(labeled_table(spark, folder, **options), output)
+
+
 @dataclass
 class FareSplit:
     """The labelled table and its seeded subset, split into train and test."""
@@ -71,7 +79,7 @@ def fare_split(
 ) -> FareSplit:
     """Labelled rows -> first ``floor(fraction N)`` by ``subset:<seed>:`` hash -> test drawn first."""
     if labeled is None:
-        labeled = materialize(build_labeled_rides(spark, folder, **options))
+        labeled = materialize(labeled_table(spark, folder, **options))
     n = labeled.count()
     m = floor_fraction(fraction, n)
     subset = take_fraction(labeled, fraction, seed, n_rows=n)
@@ -147,7 +155,7 @@ def evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def labeled_with_time(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled table plus each ride's ``time_stamp`` for time-based splits."""
-    return build_labeled_rides(spark, folder, keep=("time_stamp",))
+    return labeled_table(spark, folder, keep=("time_stamp",))
 
 
 def time_split(spark: SparkSession, folder: str, cutoff_ms: int = LAST_WEEK_START_MS) -> tuple[DataFrame, DataFrame, int, int]:

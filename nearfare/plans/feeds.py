@@ -16,8 +16,8 @@ from nearfare.operators.prepare import (
     SLOT_KEY,
 )
 from nearfare.functions.slots import with_slot
-from nearfare.plans.fares import build_labeled_rides
-from nearfare.session import broadcast_if_small
+from nearfare.plans.fares import labeled_table
+from nearfare.session import broadcast_if_small, write_table
 from nearfare.sources.feed_lines import RIDE_LAYOUT, WEATHER_LAYOUT, parse_lines, rejected_lines
 from nearfare.sources.tables import (
     WEATHER_MEASURES,
@@ -38,9 +38,9 @@ def read_weather(spark: SparkSession, folder: str) -> DataFrame:
     return parse_lines(read_feed_lines(spark, folder), WEATHER_LAYOUT)
 
 
-def quarantine_bad_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delivered line that fails its feed's rules, with the first rule it breaks."""
-    return rejected_lines(read_feed_lines(spark, folder))
+def quarantine_bad_feed_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the quarantine table: every delivered line that fails its feed's rules, with the first rule it breaks."""
+    return write_table(rejected_lines(read_feed_lines(spark, folder)), output)
 
 
 def duplicate_ride_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def unmatched_rides_by_place(spark: SparkSession, folder: str) -> DataFrame:
     """Per pick-up place: priced rides, how many meet a reading, how many the join loses."""
     rides = drop_unpriced(fill_defaults(latest_version(read_cab_rides(spark, folder))))
     per_place = rides.groupBy("source").agg(F.count(F.lit(1)).alias("priced_rides"))
-    matched = build_labeled_rides(spark, folder).groupBy("source").agg(F.count(F.lit(1)).alias("matched"))
+    matched = labeled_table(spark, folder).groupBy("source").agg(F.count(F.lit(1)).alias("matched"))
     out = per_place.join(matched, "source", "left").withColumn("matched", F.coalesce("matched", F.lit(0)).cast("long"))
     return out.select(
         "source", "priced_rides", "matched",

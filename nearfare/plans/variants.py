@@ -29,9 +29,9 @@ from nearfare.operators.scaling import apply_range, apply_standard, fit_range, f
 from nearfare.plans.fares import (
     RIDE_FEATURES,
     SWEEP_KS,
-    build_labeled_rides,
     fare_predictions_for,
     fare_split,
+    labeled_table,
 )
 from nearfare.session import materialize
 from nearfare.sources.tables import read_cab_rides, read_weather_readings
@@ -41,13 +41,13 @@ NUMERIC = list(RIDE_FEATURES.numeric)
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """Z-scores of the nine numeric features over the labelled table."""
-    labeled = materialize(build_labeled_rides(spark, folder))
+    labeled = materialize(labeled_table(spark, folder))
     return standardize(labeled, NUMERIC).select("id", *NUMERIC)
 
 
 def scale_range_features(spark: SparkSession, folder: str) -> DataFrame:
     """The nine numeric features rescaled to 0..1 by their range over the labelled table."""
-    labeled = materialize(build_labeled_rides(spark, folder))
+    labeled = materialize(labeled_table(spark, folder))
     return scale_range(labeled, NUMERIC).select("id", *NUMERIC)
 
 
@@ -170,7 +170,7 @@ def knn_cross_validation(spark: SparkSession, folder: str, folds: int = 5) -> Da
 
 def knn_sweep_seed_variance(spark: SparkSession, folder: str, seeds=range(1, 11)) -> DataFrame:
     """The fare sweep repeated for seeds 1..10 over one labelled table."""
-    labeled = materialize(build_labeled_rides(spark, folder))
+    labeled = materialize(labeled_table(spark, folder))
     outs = []
     for seed in seeds:
         s = fare_split(spark, folder, seed=seed, labeled=labeled)
@@ -191,7 +191,7 @@ def unpriced_targets(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_unpriced_fares(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Estimate fares for rides quoting none, from all labelled rides."""
-    train = materialize(build_labeled_rides(spark, folder))
+    train = materialize(labeled_table(spark, folder))
     targets = materialize(unpriced_targets(spark, folder))
     n_train, n_targets = train.count(), targets.count()
     kk = NB.effective_ks((k,), n_train)

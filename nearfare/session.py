@@ -54,3 +54,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def write_table(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` and return the written table.
+
+    With a ``path`` the rows are written there as Parquet and read back (the path
+    must not exist yet; nothing already there is replaced); without one they go
+    to the session's checkpoint folder.
+    """
+    if path is None:
+        return materialize(df)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
