@@ -2,8 +2,8 @@
 
 Files are read whole (one row per file, ``wholetext``), split into numbered
 lines and parsed by the same rules as :mod:`nearfare.sources.feed_lines`. Each
-micro-batch appends to four tables under one folder, in overwrite mode per batch
-so a replayed batch rewrites its own output; the stream's checkpoint records
+micro-batch appends to four tables under one folder, once per batch (a replayed
+batch that already committed writes nothing); the stream's checkpoint records
 which files were taken, so every file is ingested exactly once across restarts.
 
 A quarantined line's global ``line_id`` (its position among all lines ordered by
@@ -108,13 +108,35 @@ def file_log(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder, FILES).select("file_name", "feed", "data_rows", "bad_rows", "has_header")
 
 
+def line_offsets(log: DataFrame, partitions: int = 64) -> DataFrame:
+    """Per file: the number of lines in all files whose name sorts before it.
+
+    Files are range-partitioned by name; each partition sums locally, and only
+    the per-partition totals (one row per partition) are combined in one place.
+    """
+    ranged = log.repartitionByRange(partitions, "file_name").withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_before",
+        F.coalesce(
+            F.sum("lines").over(
+                Window.partitionBy("_part").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    )
+    totals = ranged.groupBy("_part").agg(F.sum("lines").alias("_total"))
+    starts = totals.withColumn(
+        "_start",
+        F.coalesce(F.sum("_total").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("_part", "_start")
+    return local.join(F.broadcast(starts), "_part").select(
+        "file_name", (F.col("_start") + F.col("_before")).alias("_off")
+    )
+
+
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined lines with their global ``line_id``, derived from the file log's line counts."""
-    log = _table(spark, folder, FILES).select("file_name", "lines")
-    offsets = log.select(
-        "file_name",
-        (F.sum("lines").over(Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
+    offsets = line_offsets(_table(spark, folder, FILES).select("file_name", "lines"))
     bad = _table(spark, folder, QUARANTINE).join(offsets, "file_name")
-    line_id = (F.coalesce(F.col("_off"), F.lit(0)) + F.col("line_no") - 1).cast("long")
+    line_id = (F.col("_off") + F.col("line_no") - 1).cast("long")
     return bad.select(line_id.alias("line_id"), "feed", "file_name", "line_no", "reason", "line")
