@@ -28,7 +28,7 @@ which adaptive execution splits.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,8 +81,34 @@ def _index(x: Column, origin: float, side: float) -> Column:
     return F.floor((x.cast("double") - F.lit(origin)) / F.lit(side)).cast("long")
 
 
-def _cell(prefix: str, grid) -> Column:
-    return F.struct(*[F.col(f"{prefix}{g}").alias(g) for g, *_ in grid])
+def _cell_key(grid, bounds) -> Callable[[str], Column]:
+    """A join key per cell: one exact 64-bit number when the index ranges allow it.
+
+    Indices within the training range map one-to-one onto ``sum((i - min) * stride)``;
+    if that range does not fit in 62 bits the key is the struct of indices.
+    """
+    strides, stride = {}, 1
+    for g, *_ in grid:
+        strides[g] = stride
+        stride *= int(bounds[f"mx_{g}"]) - int(bounds[f"mn_{g}"]) + 1
+    if stride >= 1 << 62:
+        return lambda prefix: F.struct(*[F.col(f"{prefix}{g}").alias(g) for g, *_ in grid])
+
+    def key(prefix: str) -> Column:
+        total = F.lit(0).cast("long")
+        for g, *_ in grid:
+            total = total + (F.col(f"{prefix}{g}") - F.lit(int(bounds[f"mn_{g}"]))) * F.lit(strides[g])
+        return total
+
+    return key
+
+
+def _within(prefix: str, grid, bounds) -> Column:
+    cond = F.lit(True)
+    for g, *_ in grid:
+        c = F.col(f"{prefix}{g}")
+        cond = cond & (c >= F.lit(int(bounds[f"mn_{g}"]))) & (c <= F.lit(int(bounds[f"mx_{g}"])))
+    return cond
 
 
 def pruned_neighbors(
@@ -99,6 +125,7 @@ def pruned_neighbors(
     dims: int = 4,
     max_box_cells: int = 4096,
     broadcast_rows: int = 200_000,
+    train_broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Pairs ``(query_id, neighbor_id, actual, neighbor_label, dist, rank)`` with ``rank <= k_max``.
 
@@ -114,7 +141,11 @@ def pruned_neighbors(
     n = _side(train, "n_", id_col, label_col, columns)
     q = q.withColumns({f"_qc_{g}": _index(F.col(f"q_{g}"), o, s) for g, o, s in grid})
     n = n.withColumns({f"_c_{g}": _index(F.col(f"n_{g}"), o, s) for g, o, s in grid})
-    n_cells = n.withColumn("_cell", _cell("_c_", grid)).drop(*[f"_c_{g}" for g, *_ in grid])
+    bounds = n.agg(*[a for g, *_ in grid for a in (F.min(f"_c_{g}").alias(f"mn_{g}"), F.max(f"_c_{g}").alias(f"mx_{g}"))]).first()
+    if bounds[f"mn_{grid[0][0]}"] is None:
+        return test.sparkSession.createDataFrame([], "query_id string, neighbor_id string, actual double, neighbor_label double, dist double, rank int")
+    _cell = _cell_key(grid, bounds)
+    n_cells = n.withColumn("_cell", _cell("_c_")).drop(*[f"_c_{g}" for g, *_ in grid])
     labels = [F.col("q_label").alias("actual"), F.col("n_label").alias("neighbor_label")] if label_col else []
     q_cols = [c for c in q.columns if not c.startswith("_")]
 
@@ -133,10 +164,20 @@ def pruned_neighbors(
     for g, *_ in grid:
         block = block.withColumn(f"_o_{g}", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
         block = block.withColumn(f"_b_{g}", F.col(f"_qc_{g}") + F.col(f"_o_{g}"))
-    block = block.withColumn("_cell", _cell("_b_", grid))
+    # Cells outside the training range hold no rows; dropping them keeps keys one-to-one.
+    block = block.where(_within("_b_", grid, bounds)).withColumn("_cell", _cell("_b_"))
+    local_rank = n_train <= train_broadcast_rows
+    parts = 4 * test.sparkSession.sparkContext.defaultParallelism
+    block_side = n_cells
+    if local_rank:
+        # Every query's block is the same size, so partitioning queries by id is
+        # balanced; training cells go to every task and ranking each query's
+        # candidates needs no exchange of pairs.
+        block = block.repartition(parts, "q_id")
+        block_side = F.broadcast(n_cells)
     # About k rows per query; written once because both the radius test and the
     # resolved answers read it.
-    first = materialize(ranked(score(block.select(*q_cols, "_cell").join(n_cells, "_cell"))))
+    first = materialize(ranked(score(block.select(*q_cols, "_cell").join(block_side, "_cell"))))
 
     # Distance from each query to the edge of its 3**D block, along the nearest grid feature.
     margins = []
@@ -163,9 +204,6 @@ def pruned_neighbors(
     # Pass 2: the remaining queries search every cell within their radius. A query
     # with no radius, or whose box would span too many cells, scores every
     # training row instead; such queries are few, so their side is the one broadcast.
-    bounds = n.agg(*[a for g, *_ in grid for a in (F.min(f"_c_{g}").alias(f"mn_{g}"), F.max(f"_c_{g}").alias(f"mx_{g}"))]).first()
-    if bounds[f"mn_{grid[0][0]}"] is None:
-        return resolved
     rest = q.join(open_q, "q_id")
     reach = F.col("_radius") / F.lit(lower_bound_weight) * F.lit(1 + _SLACK) + F.lit(_SLACK)
     cells = F.lit(1.0)
@@ -180,7 +218,8 @@ def pruned_neighbors(
     boxed = rest.where(F.col("_box"))
     for g, *_ in grid:
         boxed = boxed.withColumn(f"_b_{g}", F.explode(F.sequence(F.col(f"_lo_{g}"), F.col(f"_hi_{g}"))))
-    boxed = boxed.withColumn("_cell", _cell("_b_", grid))
+    # Boxes differ in size, so the second pass is spread by cell, not by query.
+    boxed = boxed.withColumn("_cell", _cell("_b_"))
     joined = boxed.select(*q_cols, "_radius", "_cell").join(n_cells, "_cell")
     within = joined.where(distance(prefixed("q_"), prefixed("n_")) <= F.col("_radius"))
 
@@ -235,13 +274,16 @@ def approximate_neighbors(
     if not grid:
         return ranked(F.broadcast(q).crossJoin(n) if n_train > broadcast_rows else q.crossJoin(F.broadcast(n)))
     q = q.withColumns({f"_qc_{g}": _index(F.col(f"q_{g}"), o, s) for g, o, s in grid})
-    n_cells = n.withColumn("_cell", F.struct(*[_index(F.col(f"n_{g}"), o, s).alias(g) for g, o, s in grid]))
+    n = n.withColumns({f"_c_{g}": _index(F.col(f"n_{g}"), o, s) for g, o, s in grid})
+    bounds = n.agg(*[a for g, *_ in grid for a in (F.min(f"_c_{g}").alias(f"mn_{g}"), F.max(f"_c_{g}").alias(f"mx_{g}"))]).first()
+    _cell = _cell_key(grid, bounds)
+    n_cells = n.withColumn("_cell", _cell("_c_")).drop(*[f"_c_{g}" for g, *_ in grid])
     block = q
     for g, *_ in grid:
         block = block.withColumn(f"_o_{g}", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
         block = block.withColumn(f"_b_{g}", F.col(f"_qc_{g}") + F.col(f"_o_{g}"))
     q_cols = [c for c in q.columns if not c.startswith("_")]
-    block = block.select(*q_cols, _cell("_b_", grid).alias("_cell"))
+    block = block.where(_within("_b_", grid, bounds)).select(*q_cols, _cell("_b_").alias("_cell"))
     near = ranked(block.join(n_cells, "_cell"))
     counts = near.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"))
     short = q.select(*q_cols).join(counts.withColumnRenamed("query_id", "q_id"), "q_id", "left").where(
