@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearfare.llm.contamination import contamination
+from nearfare.llm.line_chunks import remove_repeated_chunks
 from nearfare.llm.mixing import mix_sources
 from nearfare.llm.ngram_join import near_duplicates
+from nearfare.llm.page_text import page_texts
+from nearfare.llm.personal_data import personal_data
 from nearfare.llm.quality import fit_quality, grade_documents
-from nearfare.llm.shared import read_table
+from nearfare.llm.shared import read_table, shared_folder
 from nearfare.llm.sharding import shard_documents
+from nearfare.llm.top_scores import top_scores, whole_components
+from nearfare.llm.warc import archived_pages, write_warc
 
 
 def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +60,42 @@ def shard_document_table(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC files in the shared folder, and describe each page as read back from them."""
+    path = f"{shared_folder(spark)}/archive-{uuid.uuid4().hex}"
+    write_warc(read_table(spark, folder, "pages"), path)
+    return archived_pages(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", whole_components("embedding").alias("vector"))
+    return top_scores(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_texts(read_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data and credentials in every document, as text, with counts by kind."""
+    fixed = ("email", "ip", "card", "phone")
+
+    def written(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["begin"], x["end"])), ",")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda x: x["kind"].isin(*fixed))
+    return personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id", *map(count, fixed), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")
+    )
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of several lines that an earlier one has."""
+    return remove_repeated_chunks(read_table(spark, folder, "documents"))

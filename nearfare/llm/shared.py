@@ -33,13 +33,21 @@ class Workspace:
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self.folder = f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
+        self.stored: list[str] = []
+        self.kept: set[str] = set()
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once and return it as read back, so that later steps neither repeat nor lose it."""
         path = f"{self.folder}/{name}"
+        self.stored.append(name)
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def keep(self, name: str, df: DataFrame | None = None) -> DataFrame:
+        """A table of this workspace, or ``df`` read from it, that outlives the workspace."""
+        self.kept.add(name)
+        return self.spark.read.parquet(f"{self.folder}/{name}") if df is None else df
+
     def drop(self, name: str) -> None:
         """Delete a table of this workspace that no later step reads."""
         self._delete(f"{self.folder}/{name}")
@@ -55,12 +63,14 @@ class Workspace:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
-    """Give out a workspace; its folder, which only this call made and filled, goes at the end."""
+    """Give out a workspace; at the end its tables, which only this call made, go but for those kept."""
     space = Workspace(spark)
     try:
         yield space
     finally:
-        space._delete(space.folder)
+        for name in space.stored:
+            if name not in space.kept:
+                space.drop(name)
 
 
 def broadcast_checked(stored: DataFrame, row_bytes: int) -> DataFrame:
