@@ -27,12 +27,10 @@ def connected_components(space: Workspace, links: DataFrame, name: str) -> DataF
         # Then each node and its smaller neighbours move to the smallest of these.
         larger = _ordered(larger).distinct()
         roots = larger.groupBy("b").agg(F.min("a").alias("root"))
-        smaller = larger.join(roots, "b").select(
-            F.col("root").alias("a"), F.when(F.col("a") == F.col("root"), F.col("b")).otherwise(F.col("a")).alias("b")
-        )
-        kept = larger.join(roots, "b").select(F.col("root").alias("a"), "b")
+        hung = F.explode(F.array(F.struct(F.col("root").alias("a"), F.col("a").alias("b")), F.struct(F.col("root").alias("a"), "b")))
+        moved = larger.join(roots, "b").select(hung.alias("link")).select("link.a", "link.b")
         rounds += 1
-        links = space.store(_ordered(smaller.union(kept)).distinct(), f"{name}-{rounds}")
+        links = space.store(_ordered(moved).distinct(), f"{name}-{rounds}")
         space.drop(f"{name}-{rounds - 1}")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

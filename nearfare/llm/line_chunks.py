@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from nearfare.llm.shared import broadcast_checked, workspace
 
 #: A chunk ends after a line when the hash of that line and the one before is divisible by this.
-DIVISOR = 3
+DIVISOR = 2
 #: Shorter chunks stay: they recur by chance.
 LEAST_WORDS = 8
 

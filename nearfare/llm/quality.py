@@ -124,7 +124,7 @@ def fit_ordinal(
         pace = rate / np.sqrt(squares)
         own += pace * slope
         own = np.sign(own) * np.maximum(0, np.abs(own) - pace * penalty)
-        bounds = np.sort(bounds + 0.1 * rate * turn / np.sqrt(bound_squares))
+        bounds = np.sort(bounds + rate * turn / np.sqrt(bound_squares))
     weights[known] = own
     return OrdinalModel(weights.astype(np.float32), bounds)
 

@@ -20,11 +20,8 @@ BINS, PASSES = 1024, 3
 #: Rows of a shard are numbered in so many groups at once.
 SLOT_GROUPS = 256
 
-AXES = {
-    "source": F.col("source"),
-    "lang": F.col("lang"),
-    "length": F.floor(F.log2(F.col("size")) * 8),
-}
+#: What the tree divides by: source, language, and length in eighths of a doubling.
+AXES = ("source", "lang", "floor(log2(size) * 8)")
 
 
 @dataclass(frozen=True)
@@ -69,8 +66,8 @@ def shard_documents(documents: DataFrame, shards: int | None = None, target_byte
         )
         total = sized.agg(F.sum("size")).first()[0] or 0
         shards = shards or max(1, -(-total // target_bytes))
-        for number, (axis, value) in enumerate(AXES.items()):
-            sized = _with_coordinate(sized, f"at_{number}", value.alias(axis), total)
+        for number, axis in enumerate(AXES):
+            sized = _with_coordinate(sized, f"at_{number}", F.expr(axis), total)
         placed = space.store(sized.select("doc_id", "size", "text_crc32", F.array(*[f"at_{i}" for i in range(len(AXES))]).alias("at"), F.lit(0).alias("node")), "level-0")
 
         nodes, level = [Node(0, shards, (0.0,) * len(AXES), (1.0,) * len(AXES))], 0

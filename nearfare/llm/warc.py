@@ -2,8 +2,8 @@
 
 A payload longer than a piece becomes several records, as the WARC standard provides: the
 first segment, then ``continuation`` records with their number and the first one's id. So
-neither writing, reading nor hashing ever holds more than one piece of a payload. Archives are written and read
-with Spark's text format, whose line separator is what ends or begins a record.
+neither writing, reading back nor hashing puts a payload together. Archives are written
+and read with Spark's text format, whose line separator is what ends or begins a record.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearfare.llm.shared import broadcast_checked, workspace
@@ -29,16 +29,15 @@ _BEGIN = "WARC/1.0\r\n"
 def payload_pieces(pages: DataFrame, piece: int = PIECE) -> DataFrame:
     """The chunk table: ``page_id, url, number`` (from 1), ``last`` and ``piece`` of each html; null is one empty piece.
 
-    A piece never holds the line that begins a record: a payload with such a line in it is
-    cut within each of them.
+    A piece never holds the version that begins a record: a payload with it is cut within.
     """
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.char_length("html")), F.lit(piece))
     cut = F.transform(starts, lambda at: F.substring("html", at, F.lit(piece)))
-    # Splitting after "WARC/" leaves neither part with a whole first line; a piece boundary may do so too.
-    safe = F.flatten(F.transform(cut, lambda part: F.split(part, r"(?<=WARC/)(?=1\.0\r\n)")))
+    # Neither part of a split version holds it, nor does it arise where the end of a record follows a piece.
+    safe = F.flatten(F.transform(cut, lambda part: F.split(part, r"(?<=WARC/)(?=1\.0)")))
     return (
         pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-        .select("page_id", "url", F.when(F.col("html").contains(_BEGIN) | (F.char_length("html") > piece), safe).otherwise(F.array("html")).alias("parts"))
+        .select("page_id", "url", F.when(F.col("html").contains(_BEGIN.strip()) | (F.char_length("html") > piece), safe).otherwise(F.array("html")).alias("parts"))
         .select("page_id", "url", F.size("parts").alias("pieces"), F.posexplode("parts").alias("at", "piece"))
         .select("page_id", "url", (F.col("at") + 1).alias("number"), (F.col("at") + 1 == F.col("pieces")).alias("last"), "piece")
     )
