@@ -135,10 +135,10 @@ def ranked_neighbors(
 def rank_neighbors(pairs: DataFrame, k_max: int) -> DataFrame:
     """Pairs with ``rank <= k_max`` per query, ``rank = 1 + #pairs strictly closer``.
 
-    Pairs without a distance (null) are never neighbours.
+    Pairs without a distance (null or NaN) are never neighbours.
     """
     w = Window.partitionBy("query_id").orderBy("dist")
-    scored = pairs.where(F.col("dist").isNotNull())
+    scored = pairs.where(F.col("dist").isNotNull() & ~F.isnan("dist"))
     return scored.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= F.lit(k_max))
 
 

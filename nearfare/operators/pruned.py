@@ -33,6 +33,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearfare.operators.neighbors import pair_distances, rank_neighbors
 from nearfare.functions.distance import prefixed
 from nearfare.session import materialize
 
@@ -136,7 +137,8 @@ def pruned_neighbors(
     n_train = train.count() if train_rows is None else train_rows
     grid = choose_grid(train, numeric, k_max, n_train, dims)
     if not grid:
-        raise ValueError("no numeric feature with spread to build a grid on")
+        # Without a feature that tells rows apart there is nothing to prune by.
+        return rank_neighbors(pair_distances(test, train, distance, columns, id_col, label_col, train_rows=n_train), k_max)
     q = _side(test, "q_", id_col, label_col, columns)
     n = _side(train, "n_", id_col, label_col, columns)
     q = q.withColumns({f"_qc_{g}": _index(F.col(f"q_{g}"), o, s) for g, o, s in grid})
@@ -153,7 +155,7 @@ def pruned_neighbors(
         return pairs.select(
             F.col("q_id").alias("query_id"), F.col("n_id").alias("neighbor_id"), *labels,
             distance(prefixed("q_"), prefixed("n_")).alias("dist"),
-        ).where(F.col("dist").isNotNull())
+        ).where(F.col("dist").isNotNull() & ~F.isnan("dist"))
 
     def ranked(scored: DataFrame) -> DataFrame:
         w = Window.partitionBy("query_id").orderBy("dist")
@@ -267,7 +269,7 @@ def approximate_neighbors(
         scored = pairs.select(
             F.col("q_id").alias("query_id"), F.col("n_id").alias("neighbor_id"), *labels,
             distance(prefixed("q_"), prefixed("n_")).alias("dist"),
-        ).where(F.col("dist").isNotNull())
+        ).where(F.col("dist").isNotNull() & ~F.isnan("dist"))
         w = Window.partitionBy("query_id").orderBy("dist")
         return scored.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= F.lit(k))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,9 +62,10 @@ def write_table(df: DataFrame, path: str | None = None) -> DataFrame:
 
     With a ``path`` the rows are written there as Parquet and read back (the path
     must not exist yet; nothing already there is replaced); without one they go
-    to the session's checkpoint folder.
+    to a new folder below the session's checkpoint folder, or else its warehouse.
     """
     if path is None:
-        return materialize(df)
+        shared = checkpoint_dir(df.sparkSession) or df.sparkSession.conf.get("spark.sql.warehouse.dir")
+        path = f"{shared}/table-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -20,16 +20,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearfare.sources.feed_lines import LAYOUTS, RIDE_LAYOUT, WEATHER_LAYOUT, classify, parse_lines, strip_carriage_return
-from nearfare.streaming.sink import batch_writer, run_to_completion
+from nearfare.streaming.sink import batch_writer, read_committed, run_to_completion
 
 RIDES, WEATHER, QUARANTINE, FILES = "rides", "weather", "quarantine", "files"
 
 
-def file_lines(files: DataFrame, root: str) -> DataFrame:
-    """One row per line of each whole file: feed, file_name (relative to ``root``), line_no, line."""
-    prefix = os.path.abspath(root).rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
-    name = F.substring(path, F.locate(prefix, path) + F.lit(len(prefix)), F.lit(1 << 30))
+def file_lines(files: DataFrame) -> DataFrame:
+    """One row per line of each whole file: feed, file_name (``<feed>/<day>/<file>``), line_no, line."""
+    name = F.substring_index("_metadata.file_path", "/", -3)
     text = F.col("value")
     body = F.when(text.endswith("\n"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
     exploded = files.select(name.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
@@ -79,7 +77,7 @@ def ingest_feed_files(spark: SparkSession, root: str, folder: str, checkpoint: s
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = file_lines(batch, root).persist()
+        lines = file_lines(batch).persist()
         try:
             batch_writer(os.path.join(folder, RIDES))(parse_lines(lines, LAYOUTS["rides"]), batch_id)
             batch_writer(os.path.join(folder, WEATHER))(parse_lines(lines, LAYOUTS["weather"]), batch_id)
@@ -92,7 +90,7 @@ def ingest_feed_files(spark: SparkSession, root: str, folder: str, checkpoint: s
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(folder, name)).drop("batch_id")
+    return read_committed(spark, os.path.join(folder, name)).drop("batch_id")
 
 
 def ingested_rides(spark: SparkSession, folder: str) -> DataFrame:

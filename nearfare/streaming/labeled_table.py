@@ -19,7 +19,6 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,22 +33,12 @@ from nearfare.operators.prepare import (
 )
 from nearfare.sources.tables import RIDES_SCHEMA, WEATHER_MEASURES
 from nearfare.streaming.jobs import slot_minimum
-from nearfare.streaming.sink import BATCH_COLUMN, batch_writer, latest_by_key
+from nearfare.streaming.sink import batch_writer, has_committed, latest_by_key, read_committed
 
 RIDES, SLOTS, LABELED = "rides", "slots", "labeled"
 SLOT_KEYS = ["location", *SLOT_KEY]
 
 
-def _exists(path: str) -> bool:
-    """Whether a state table has been written yet (works for any path Spark can read)."""
-    spark = SparkSession.getActiveSession()
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
-
-
 def _ride_state(batch: DataFrame) -> DataFrame:
     rest = [c for c in RIDES_SCHEMA.fieldNames() if c != "id"]
     v = epoch_micros(F.col("landed_at"))
@@ -63,22 +52,22 @@ def merge_rides(spark: SparkSession, folder: str, rides: DataFrame, batch_id: in
     """Merge landed ride rows into the ride state; return the changed ids."""
     table = os.path.join(folder, RIDES)
     fresh = _ride_state(rides)
-    if _exists(table):
+    if has_committed(spark, table):
         old = latest_by_key(spark, table, ["id"], ["id", "_hi", "_lo"]).join(fresh.select("id"), "id", "left_semi")
         fresh = fresh.unionByName(old).groupBy("id").agg(F.max("_hi").alias("_hi"), F.min("_lo").alias("_lo"))
     batch_writer(table)(fresh, batch_id)
-    return spark.read.parquet(os.path.join(table, f"{BATCH_COLUMN}={batch_id}")).select("id")
+    return read_committed(spark, table, batch_id).select("id")
 
 
 def merge_slots(spark: SparkSession, folder: str, weather: DataFrame, batch_id: int) -> DataFrame:
     """Merge landed readings into the slot state; return the changed slot keys."""
     table = os.path.join(folder, SLOTS)
     fresh = slot_minimum(weather)
-    if _exists(table):
+    if has_committed(spark, table):
         old = latest_by_key(spark, table, SLOT_KEYS, [*SLOT_KEYS, "_r"]).join(fresh.select(*SLOT_KEYS), SLOT_KEYS, "left_semi")
         fresh = fresh.unionByName(old).groupBy(*SLOT_KEYS).agg(F.min("_r").alias("_r"))
     batch_writer(table)(fresh, batch_id)
-    return spark.read.parquet(os.path.join(table, f"{BATCH_COLUMN}={batch_id}")).select(*SLOT_KEYS)
+    return read_committed(spark, table, batch_id).select(*SLOT_KEYS)
 
 
 def _current_rides(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +91,7 @@ def refresh_labeled(
     changed_ids: DataFrame | None = None, changed_slots: DataFrame | None = None,
 ) -> None:
     """Recompute and write the labelled rows of every id touched by the batch."""
-    if not (_exists(os.path.join(folder, RIDES)) and _exists(os.path.join(folder, SLOTS))):
+    if not (has_committed(spark, os.path.join(folder, RIDES)) and has_committed(spark, os.path.join(folder, SLOTS))):
         return
     rides = ride_slots(fill_defaults(_current_rides(spark, folder)))
     touched = []
@@ -141,9 +130,9 @@ def apply_batch(spark: SparkSession, folder: str, batch_id: int, rides: DataFram
     """Merge one batch of rides and/or readings and refresh the labelled rows it touches."""
     ids = merge_rides(spark, folder, rides, batch_id) if rides is not None else None
     slots = merge_slots(spark, folder, weather, batch_id) if weather is not None else None
-    if ids is not None and not _exists(os.path.join(folder, SLOTS)):
+    if ids is not None and not has_committed(spark, os.path.join(folder, SLOTS)):
         return
-    if ids is None and slots is not None and not _exists(os.path.join(folder, RIDES)):
+    if ids is None and slots is not None and not has_committed(spark, os.path.join(folder, RIDES)):
         return
     refresh_labeled(spark, folder, batch_id, ids, slots)
 

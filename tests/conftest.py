@@ -1,22 +1,15 @@
-"""Shared fixtures: one local Spark session, the test-table folders and a DuckDB comparer."""
+"""Shared fixtures: one local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["cab_rides", "weather_readings", "raw_feed_lines", "cab_products", "embeddings"]
-
-
-def data_dir(name: str) -> str:
-    """Folder of one table set (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``)."""
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
+# Spark's Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join([os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH", "")])
 
 
 @pytest.fixture(scope="session")
@@ -38,53 +31,3 @@ def spark():
 @pytest.fixture(scope="session")
 def scratch():
     return tempfile.mkdtemp(prefix="nearfare-test-")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with every table of ``folder`` as a view under its name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, "" if x is None else str(x)) for x in row)
-
-
-def rows_equal(got, want, rel=1e-9) -> tuple[bool, str]:
-    """Order-insensitive comparison of two row lists, floats to a relative tolerance."""
-    if len(got) != len(want):
-        return False, f"row count {len(got)} != {len(want)}"
-    g = sorted((tuple(_norm(x) for x in r) for r in got), key=_key)
-    w = sorted((tuple(_norm(x) for x in r) for r in want), key=_key)
-    for a, b in zip(g, w):
-        if len(a) != len(b):
-            return False, f"width {len(a)} != {len(b)}"
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
-                if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-9):
-                    return False, f"{a} != {b}"
-            elif x != y:
-                return False, f"{a} != {b}"
-    return True, ""
-
-
-def assert_matches_sql(df, folder: str, sql: str):
-    got = [tuple(r) for r in df.collect()]
-    want = [tuple(r) for r in duck(folder).execute(sql).fetchall()]
-    ok, msg = rows_equal(got, want)
-    assert ok, msg

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, duck
+from table_comparison import data_dir, duck
 from nearfare.operators import neighbors as NB
 from nearfare.plans import fares, feeds, variants
 from nearfare.sources.tables import read_cab_rides

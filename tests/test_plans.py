@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from table_comparison import data_dir
 from nearfare.operators import neighbors as NB
 from nearfare.plans import fares
 
