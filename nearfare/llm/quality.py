@@ -87,9 +87,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, most_rows: int = 12_000
 
 
 def fit_ordinal(
-    features: np.ndarray, counts: np.ndarray, grades: np.ndarray, penalty: float = 2e-4, steps: int = 100, rate: float = 0.3
+    features: np.ndarray, counts: np.ndarray, grades: np.ndarray, penalty: float = 0.6, steps: int = 150, rate: float = 1.0
 ) -> OrdinalModel:
-    """Maximize the likelihood of the grades less ``penalty`` times the size of the weights.
+    """Maximize the log-likelihood of all rows less ``penalty`` times the size of the weights.
 
     ``features`` has those of all rows one after another, ``counts`` how many each row has.
     Proximal steps keep the weight of words that say nothing at exactly 0.
@@ -123,7 +123,7 @@ def fit_ordinal(
         bound_squares += turn**2
         pace = rate / np.sqrt(squares)
         own += pace * slope
-        own = np.sign(own) * np.maximum(0, np.abs(own) - pace * penalty)
+        own = np.sign(own) * np.maximum(0, np.abs(own) - pace * penalty / rows)
         bounds = np.sort(bounds + rate * turn / np.sqrt(bound_squares))
     weights[known] = own
     return OrdinalModel(weights.astype(np.float32), bounds)
