@@ -78,7 +78,7 @@ def proposals(text: str) -> list[tuple[int, int, str]]:
 def describe(text: str, begin: int, end: int) -> list[float]:
     """Format and context of a proposed span."""
     span, before = text[begin:end], text[max(0, begin - 32) : begin]
-    size, counts = len(span), Counter(text[begin : begin + 256])
+    size, counts = len(span), Counter(span[:256])
     seen = sum(counts.values())
     kinds = [str.isdigit, str.isupper, str.islower]
     changes = sum(a.isdigit() != b.isdigit() for a, b in zip(span[:256], span[1:257], strict=False))
@@ -126,7 +126,7 @@ def proposal_model(seed: int = 5) -> tuple[Trees, float]:
             rows.append(describe(f"said {before}{span} and", 5 + len(before), 5 + len(before) + len(span)))
             labels.append(label)
     table, truth = np.array(rows), np.array(labels)
-    held = np.arange(len(table)) % 3 == 0
+    held = np.arange(len(table)) // len(examples) % 3 == 0  # every third set of examples
     trees = fit_trees(table[~held], truth[~held])
     return trees, max(0.5, float(trees.chances(table[held & (truth == 0)]).max()))
 

@@ -87,7 +87,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, most_rows: int = 12_000
 
 
 def fit_ordinal(
-    features: np.ndarray, counts: np.ndarray, grades: np.ndarray, penalty: float = 0.6, steps: int = 150, rate: float = 1.0
+    features: np.ndarray, counts: np.ndarray, grades: np.ndarray, penalty: float = 1.2, steps: int = 150, rate: float = 1.0
 ) -> OrdinalModel:
     """Maximize the log-likelihood of all rows less ``penalty`` times the size of the weights.
 
