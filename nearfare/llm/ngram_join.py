@@ -217,13 +217,18 @@ def _links(space: Workspace, texts: DataFrame, sets: DataFrame, words: int, perc
     )
     groups = space.store(connected_components(space, pairs, "candidates"), "candidate-groups")
     sizes = groups.join(sets, groups.node == sets.doc_id).select("node", "component", "n_shingles")
-    parts = sizes.groupBy("component").agg(
-        F.greatest(
-            F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.lit(1)
-        ).alias("blocks")
+    # Only groups of several blocks are listed, so the groups themselves needn't be shuffled by component.
+    parts = space.store(
+        sizes.groupBy("component")
+        .agg(F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCUMENTS)).alias("blocks"))
+        .where("blocks > 1"),
+        "parts",
     )
+    blocks = F.coalesce("blocks", F.lit(1)).alias("blocks")
     dealt = space.store(
-        groups.join(parts, "component").select("node", "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")),
+        groups.join(broadcast_checked(parts, 32), "component", "left")
+        .select("node", "component", blocks)
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks")),
         "dealt",
     )
 
