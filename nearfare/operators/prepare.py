@@ -69,8 +69,8 @@ def _all_equal(left: str, right: str, columns: Sequence[str]) -> Column:
     return cond
 
 
-def latest_version(df: DataFrame, key: str = "id", version: str = "landed_at") -> DataFrame:
-    """One current row per key: the rows with the greatest ``version`` win.
+def latest_version(df: DataFrame, key: str = "id", version: str | None = "landed_at") -> DataFrame:
+    """One current row per key: the rows with the greatest ``version`` win, or all where it is None.
 
     If the winning rows are not all equal (nulls equal, NaN equal to NaN) the key
     is dropped, because the feed gives no way to choose between them.
@@ -81,7 +81,7 @@ def latest_version(df: DataFrame, key: str = "id", version: str = "landed_at") -
     Partial aggregation keeps a hot key from reaching one task whole.
     """
     rest = [c for c in df.columns if c != key]
-    v_num = epoch_micros(F.col(version))
+    v_num = F.lit(0) if version is None else epoch_micros(F.col(version))
     agg = df.groupBy(key).agg(
         F.max(F.struct(v_num.alias("_v"), *[F.col(c) for c in rest])).alias("_hi"),
         F.min(F.struct((-v_num).alias("_v"), *[F.col(c) for c in rest])).alias("_lo"),

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from nearfare.functions import distance as D
 from nearfare.operators import neighbors as NB
 from nearfare.operators.evaluation import sweep_summary
-from nearfare.operators.prepare import LABELED_COLUMNS, labeled_rides
+from nearfare.operators.prepare import LABELED_COLUMNS, labeled_rides, latest_version
 from nearfare.operators.sampling import floor_fraction, split_sides, take_fraction
 from nearfare.session import materialize, write_table
+from nearfare.sources.feed_lines import RIDE_LAYOUT, WEATHER_LAYOUT, read_csv_folder
 from nearfare.sources.tables import read_cab_rides, read_weather_readings
 
 # The ride record's features: numeric in summation order, then categorical.
@@ -90,7 +91,8 @@ def fare_split(
     return FareSplit(labeled, n, sides.drop("side"), m, sides, train, test, m - n_test, n_test)
 
 
-def _ranked(split_train: DataFrame, split_test: DataFrame, train_rows: int, test_rows: int, k_max: int, metric: str = "mixed", spec: D.FeatureSpec = RIDE_FEATURES, strategy: str = "auto") -> DataFrame:
+def ranked_rides(split_train: DataFrame, split_test: DataFrame, train_rows: int, test_rows: int, k_max: int, metric: str = "mixed", spec: D.FeatureSpec = RIDE_FEATURES, strategy: str = "auto") -> DataFrame:
+    """Per test ride, the training rides with ``rank <= k_max``, by scan or grid search as the sizes ask for."""
     bound = spec.numeric_weight if metric in ("mixed", "euclidean", "manhattan") else None
     return NB.ranked_neighbors(
         split_test, split_train, ride_distance(spec, metric), list(spec.columns), k_max,
@@ -102,7 +104,7 @@ def _ranked(split_train: DataFrame, split_test: DataFrame, train_rows: int, test
 def fare_predictions_for(train: DataFrame, test: DataFrame, train_rows: int, test_rows: int, ks=SWEEP_KS, metric: str = "mixed", spec: D.FeatureSpec = RIDE_FEATURES, extra=(), strategy: str = "auto") -> DataFrame:
     """Per (K, test row): rounded actual and prediction, neighbour count, k-th distance, error."""
     kk = NB.effective_ks(ks, train_rows)
-    ranked = _ranked(train, test, train_rows, test_rows, max(k for _, k in kk), metric, spec, strategy)
+    ranked = ranked_rides(train, test, train_rows, test_rows, max(k for _, k in kk), metric, spec, strategy)
     return NB.predictions(test, ranked, kk, extra=extra)
 
 
@@ -121,6 +123,28 @@ def fare_knn_mae_sweep(spark: SparkSession, folder: str, seed: int = SEED, **opt
     )
 
 
+def fare_sweep_from_csv(spark: SparkSession, rides_path: str, weather_path: str, seed: int = SEED) -> DataFrame:
+    """From folders of delivered ride and weather CSV files to the fare error per K, with all labelled rides used.
+
+    The files say nothing about which version of a ride is newer, so repeated equal
+    rides count once and an id with different rides is dropped. A null id is ``''``.
+    """
+    rides = read_csv_folder(spark, rides_path, RIDE_LAYOUT).withColumn("id", F.coalesce("id", F.lit("")))
+    weather = read_csv_folder(spark, weather_path, WEATHER_LAYOUT)
+    labeled = materialize(labeled_rides(latest_version(rides, version=None), weather, resolve_versions=False))
+    n = labeled.count()
+    sides = materialize(split_sides(labeled, TRAIN_FRACTION, seed, m=n))
+    train, test = (sides.where(F.col("side") == side).drop("side") for side in ("train", "test"))
+    n_train = floor_fraction(TRAIN_FRACTION, n)
+    summary = sweep_summary(fare_predictions_for(train, test, n_train, n - n_train), NB.effective_ks(SWEEP_KS, n_train))
+    return summary.select(
+        "k_requested", "k",
+        F.lit(n).cast("long").alias("rows_available"),
+        F.lit(n_train).cast("long").alias("train_rows"),
+        "test_rows", "mae",
+    )
+
+
 def fare_knn_predictions(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Per test ride: actual, prediction, neighbour count, k-th distance and error for one K."""
     s = fare_split(spark, folder)
@@ -185,6 +209,7 @@ __all__ = [
     "RIDE_FEATURES",
     "build_labeled_rides",
     "fare_knn_mae_sweep",
+    "fare_sweep_from_csv",
     "fare_knn_predictions",
     "evaluation_report",
     "knn_regress",

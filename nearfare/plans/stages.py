@@ -26,7 +26,7 @@ from nearfare.operators.prepare import (
     ride_slots,
 )
 from nearfare.operators.sampling import split_three_ways, subtract_rows as anti_rows
-from nearfare.plans.fares import RIDE_FEATURES, fare_split, ride_distance
+from nearfare.plans.fares import RIDE_FEATURES, fare_split, ranked_rides, ride_distance
 from nearfare.sources.tables import WEATHER_MEASURES, read_cab_rides, read_weather_readings
 
 Q, N = prefixed("q_"), prefixed("n_")
@@ -157,22 +157,17 @@ def cosine_distance(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.select(*_ids(), D.cosine(RIDE_FEATURES, Q, N).alias("cosine"))
 
 
-def _ranked(spark: SparkSession, folder: str, k: int):
-    s, pairs = _pairs(spark, folder)
-    scored = NB.pair_table(pairs, ride_distance())
+def _neighbors(spark: SparkSession, folder: str, k: int):
+    """The split, the training rides within each test ride's k-th distance, and the effective k."""
+    s = fare_split(spark, folder)
     k_eff = min(k, s.train_rows)
-    return s, scored, k_eff
+    return s, ranked_rides(s.train, s.test, s.train_rows, s.test_rows, k_eff), k_eff
 
 
 def top_k_per_key(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Per test ride, the k nearest training rides with ties cut by neighbour id."""
-    _, scored, k_eff = _ranked(spark, folder, k)
-    return NB.top_k_per_key(scored, k_eff).select("query_id", "neighbor_id", "dist", F.col("rank").cast("int"))
-
-
-def _neighbors(spark: SparkSession, folder: str, k: int):
-    s, scored, k_eff = _ranked(spark, folder, k)
-    return s, NB.rank_neighbors(scored, k_eff), k_eff
+    _, ranked, k_eff = _neighbors(spark, folder, k)
+    return NB.top_k_per_key(ranked, k_eff).select("query_id", "neighbor_id", "dist", F.col("rank").cast("int"))
 
 
 def kth_distance(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -219,7 +214,10 @@ def _short(c: str):
 def preview(spark: SparkSession, folder: str, k: int = 5, rows: int = 4) -> DataFrame:
     """Four rows after each kNN stage, ids cut at the first '-', numbers rounded."""
     s, ranked, k_eff = _neighbors(spark, folder, k)
-    _, scored, _ = _ranked(spark, folder, k)
+    # The first pairs by id are among those of the first rides of each side.
+    first_test, first_train = (side.orderBy("id").limit(rows) for side in (s.test, s.train))
+    pairs = NB.cross_pairs(first_test, first_train, list(RIDE_FEATURES.columns), train_rows=rows, test_rows=rows)
+    scored = NB.pair_table(pairs, ride_distance())
 
     def r(c, places):
         scale = float(10 ** places)

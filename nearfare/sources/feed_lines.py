@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,6 +144,12 @@ def parse_lines(lines: DataFrame, layout: Layout, keys=("file_name", "line_no"))
     return c.where(F.col("reason").isNull()).select(*keys, *typed_fields(layout))
 
 
+def read_csv_folder(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Typed rows of the valid lines of all CSV files below ``path``, in the layout's fixed schema."""
+    files = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    return parse_lines(files.select(F.lit(layout.feed).alias("feed"), F.col("value").alias("line")), layout, keys=())
+
+
 def rejected_lines(lines: DataFrame, layouts=(RIDE_LAYOUT, WEATHER_LAYOUT)) -> DataFrame:
     """Every non-empty, non-header line that fails its feed's rules, with the first failed rule."""
     parts = None
