@@ -7,15 +7,19 @@ tolerates one difference and counts for two. H follows from the set sizes, so se
 are handled in size bands, each set in its own band and in the next one up. Per band
 the cheapest mix of plain and one-deletion segments is taken.
 
-Sets that share a key are only candidates. Candidates that hang together are gathered
-once and compared exactly, in blocks of bounded size, and yield links enough to
-connect what is linked. Pairs are never written out.
+Sets that share a key are only candidates, and many share no more than a passage. Short
+sketches, whose distance is at most that of the sets, part these first; without that they
+would chain most documents together. Candidates that still hang together are gathered once
+and compared exactly, in blocks of bounded size, and yield links enough to connect what is
+linked. Pairs are never written out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,10 @@ from nearfare.llm.words import mix, shingle_sets
 COMMON_SHARE = 0.1
 #: A block of candidates that are compared together has about so many n-grams and documents at most.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1 << 20, 1024
+#: Documents that share keys with the same first one are parted in blocks of about so many.
+BLOCK_SKETCHES = 4096
+#: Longer sets have sketches of so many bits too, which part them less well.
+MOST_BITS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -93,6 +101,41 @@ def index_keys(shingles: np.ndarray, number: int, band: Band) -> np.ndarray:
     return keys
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """Two to four bits for each element: whether an odd number of elements falls on the bit.
+
+    An element that only one of two sets has changes one bit, so sketches differ in at most
+    as many bits as the sets do in elements. Halves combined by XOR are the shorter sketch.
+    """
+    bits = min(MOST_BITS, max(64, 1 << (2 * len(shingles) - 1).bit_length()))
+    place = (mix(shingles + np.uint64(0x2C1B3C)) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(place, minlength=bits) & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def close_forest(sketches: list[bytes], sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of positions that connect all sets of the given similarity, and few others.
+
+    A leader is joined with every set that may be linked to a set near the leader. Sets near
+    it have then met all that they may be linked to and are done; the next leader is one of the rest.
+    """
+    width = min(map(len, sketches)) // 8
+    folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width)) for s in sketches])
+    found, left = [], np.arange(len(sketches))
+    while len(left) > 1:
+        leader, left = left[0], left[1:]
+        distance = np.bitwise_count(folded[left] ^ folded[leader]).sum(axis=1, dtype=np.int64)
+        own, its = sizes[left], sizes[leader]
+        small, large = np.minimum(own, its), np.maximum(own, its)
+        # Linked sets differ in at most (100 - percent) / (100 + percent) of their summed sizes; near is half of that.
+        near = (100 * small >= percent * large) & (2 * (100 + percent) * distance <= (100 - percent) * (own + its))
+        # By way of a set between them, which is at most 100 / percent times as large as either.
+        reach = own + its / 2 + 1.5 * (100 * small / percent)
+        joined = (10_000 * small >= percent**2 * large) & ((100 + percent) * distance <= (100 - percent) * reach)
+        found += [(int(leader), int(x)) for x in left[joined]]
+        left = left[~near]
+    return found
+
+
 def linked_forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs of positions that connect exactly what links of the given similarity connect."""
     n, sizes = len(sets), np.array([len(s) for s in sets], np.int64)
@@ -167,14 +210,55 @@ def near_duplicates(
 def _summaries(texts: DataFrame, words: int) -> DataFrame:
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), int(mix(s).sum(dtype=np.uint64))) for s in shingle_sets(batch["text"], words)]
+            found, sketches = [], []
+            for shingles in shingle_sets(batch["text"], words):
+                found.append((len(shingles), int(mix(shingles).sum(dtype=np.uint64))))
+                sketches.append(parity_sketch(shingles) if len(shingles) else None)
             columns = np.array(found, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.record_batch(
-                [batch["doc_id"], pa.array(columns[:, 0].copy()), pa.array(columns[:, 1].copy())],
-                ["doc_id", "n_shingles", "content"],
+                [batch["doc_id"], pa.array(columns[:, 0].copy()), pa.array(columns[:, 1].copy()), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "content", "sketch"],
             )
 
-    return texts.mapInArrow(summarize, "doc_id long, n_shingles long, content long")
+    return texts.mapInArrow(summarize, "doc_id long, n_shingles long, content long, sketch binary")
+
+
+def _close_pairs(space: Workspace, stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect what may be linked among the documents ``b`` of each ``a`` and ``a`` itself."""
+    large = space.store(
+        stars.groupBy("a").agg(F.ceil(F.count("*") / BLOCK_SKETCHES).alias("blocks")).where("blocks > 1"), "large-stars"
+    )
+    members = (
+        stars.union(stars.select("a", F.col("a").alias("b")).distinct())
+        .join(broadcast_checked(large, 32), "a", "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+        .withColumn("block", F.pmod(F.xxhash64("b"), "blocks"))
+    )
+
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        pairs: list[tuple[int, int]] = []
+        for _, group in groupby(rows, itemgetter(0, 1, 2)):
+            *_, ids, sizes, sketches = zip(*group, strict=True)
+            pairs += [(ids[a], ids[b]) for a, b in close_forest(sketches, np.array(sizes), percent)]
+            if len(pairs) > 1 << 16:
+                yield _pair_batch(pairs)
+                pairs = []
+        yield _pair_batch(pairs)
+
+    return (
+        members.join(sets.select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"]), F.col("b") == F.col("doc_id"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select("a", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "b", "n_shingles", "sketch")
+        .repartition("a", "left", "right")
+        .sortWithinPartitions("a", "left", "right")
+        .mapInArrow(part, "a long, b long")
+    )
+
+
+def _pair_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    columns = np.array(pairs, np.int64).reshape(-1, 2)
+    return pa.record_batch([pa.array(columns[:, 0].copy()), pa.array(columns[:, 1].copy())], ["a", "b"])
 
 
 def _links(space: Workspace, texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
@@ -215,7 +299,8 @@ def _links(space: Workspace, texts: DataFrame, sets: DataFrame, words: int, perc
         .where("doc_id <> root")
         .select(F.col("root").alias("a"), F.col("doc_id").alias("b"))
     )
-    groups = space.store(connected_components(space, pairs, "candidates"), "candidate-groups")
+    stars = space.store(pairs.distinct(), "stars")
+    groups = space.store(connected_components(space, _close_pairs(space, stars, sets, percent), "candidates"), "candidate-groups")
     sizes = groups.join(sets, groups.node == sets.doc_id).select("node", "component", "n_shingles")
     # Only groups of several blocks are listed, so the groups themselves needn't be shuffled by component.
     parts = space.store(

@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from nearfare.llm.contamination import contamination
 from nearfare.llm.line_chunks import line_chunks, remove_repeated_chunks
 from nearfare.llm.mixing import mix_sources
-from nearfare.llm.ngram_join import near_duplicates
+from nearfare.llm.ngram_join import close_forest, linked_forest, near_duplicates, parity_sketch
 from nearfare.llm.quality import fit_quality, grade_documents
 from nearfare.llm.sharding import shard_documents
 
@@ -57,6 +58,28 @@ def test_near_duplicates_are_those_of_all_pairs(documents, width, percent):
     assert len({c for c in component.values()}) < len(component) - 5
 
 
+@pytest.mark.parametrize("size", [5, 40, 300])
+def test_sketches_part_shared_passages_but_no_linked_sets(size):
+    draw = np.random.default_rng(size)
+
+    def fresh(n: int) -> np.ndarray:
+        return draw.integers(0, 1 << 63, n, dtype=np.uint64)
+
+    sets = [np.unique(fresh(size))]
+    for _ in range(60):  # each a changed version of an earlier one
+        kept = sets[draw.integers(len(sets))]
+        kept = kept[draw.random(len(kept)) > 0.15 * draw.random()]
+        sets.append(np.unique(np.concatenate((kept, fresh(1 + int(0.1 * size * draw.random()))))))
+    versions = len(sets)
+    sets += [np.unique(np.concatenate((sets[0][: size // 3], fresh(size - size // 3)))) for _ in range(20)]
+    group = list(range(len(sets)))
+    for a, b in close_forest([parity_sketch(s) for s in sets], np.array([len(s) for s in sets]), 80):
+        group = [group[a] if g == group[b] else g for g in group]
+    links = linked_forest(sets, 80)
+    assert links and all(group[a] == group[b] for a, b in links)
+    assert len(set(group[versions:])) >= 18
+
+
 def test_contamination_equals_a_search_for_every_window(spark, documents):
     texts = dict(documents.select("doc_id", "text").collect())
     items = [(1, " ".join(texts[3].split()[:12]) + "."), (2, "one"), (10, texts[50]), (11, None), (12, " "), (13, texts[50])]
