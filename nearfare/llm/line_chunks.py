@@ -1,82 +1,128 @@
 """Remove passages of several lines that documents share.
 
-Lines (sentences, where a line has several) are grouped into chunks whose ends depend on
-nothing but the lines just before them: text that is put in or left out elsewhere in a
-document doesn't move them. Chunks of two lines or more that recur anywhere are
-compared byte by byte, and all but the first occurrence is removed.
+A line is a sentence, or a line of the text that ends without a stop. Each smallest run of
+lines that makes a passage is looked up in all documents. A longer passage is made of such runs,
+which overlap, so it is found from its first line to its last wherever it stands.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Iterator
-from zlib import crc32
+from functools import lru_cache
+from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearfare.llm.shared import broadcast_checked, workspace
 
-#: A chunk ends after a line when the hash of that line and the one before is divisible by this.
-DIVISOR = 2
-#: Shorter chunks stay: they recur by chance.
+#: Shorter runs of lines stay: they recur by chance.
 LEAST_WORDS = 8
-
-_LINE = re.compile(r"[^.!?\n]+[.!?]*\s*|[.!?\s]+")
+#: Bytes of text that are divided at once; a longer document is divided alone.
+SLICE = 1 << 20
+#: Base of the hash of a run of bytes, modulo 2^64, and a factor that spreads it.
+BASE, SPREAD = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
+
+
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.cumprod(np.full(size, base, np.uint64)) for base in (BASE, pow(BASE, -1, 1 << 64)))
+
+
+class Lines:
+    """The lines of some texts: ``begin`` and ``end`` without white space around them, and the number of their text in ``owner``."""
+
+    def __init__(self, texts: list[bytes]) -> None:
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        self.bounds = np.cumsum([0, *map(len, texts)])
+        powers, self._inverse = _powers(max(SLICE, 1 << len(data).bit_length()))
+        self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers[: len(data)])))
+
+        edge = np.zeros(len(data) + 1, bool)
+        edge[self.bounds] = True
+        gap = np.concatenate(([True], (data == 32) | (data >= 9) & (data <= 13), [True]))
+        begin = np.flatnonzero(~gap[1:-1] & (gap[:-2] | edge[:-1]))
+        end = np.flatnonzero(~gap[1:-1] & (gap[2:] | edge[1:])) + 1
+        owner = np.searchsorted(self.bounds, begin, "right") - 1
+        breaks = np.searchsorted(np.flatnonzero(data == 10), begin)
+        stop, quote = np.isin(np.arange(256), list(b".!?")), np.isin(np.arange(256), list(b"\"')]"))
+        closes = stop[data[end - 1]] | quote[data[end - 1]] & stop[data[np.maximum(end - 2, 0)]]
+        opens = np.ones(len(begin), bool)
+        opens[1:] = closes[:-1] | (np.diff(owner) > 0) | (np.diff(breaks) > 0)
+
+        self.first = np.flatnonzero(opens)
+        self.last = np.append(self.first[1:], len(begin))[: len(self.first)] - 1
+        self.begin, self.end, self.owner = begin[self.first], end[self.last], owner[self.first]
+        self._line = np.cumsum(opens) - 1
+
+    def hashes(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Of the bytes from each ``begin`` to ``end``, wherever they stand."""
+        value = (self._sums[end] - self._sums[begin]) * self._inverse[begin] * np.uint64(BASE)
+        return (value ^ (value >> np.uint64(32))) * SPREAD
+
+    def passages(self) -> tuple[np.ndarray, np.ndarray]:
+        """First and last line of the least passages: runs of two lines and ``LEAST_WORDS`` words that end, or begin, as soon as they are that long.
+
+        Every line of a longer run is in one of these that lies within that run.
+        """
+        count, words = len(self.first), len(self._line)
+        if count < 2:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        line = np.arange(count)
+        far = self.first + LEAST_WORDS - 1
+        ahead = np.maximum(line + 1, self._line[np.minimum(far, words - 1)])
+        fits = (far < words) & (ahead < count)
+        fits &= self.owner[np.minimum(ahead, count - 1)] == self.owner
+        far = self.last - LEAST_WORDS + 1
+        back = np.minimum(line - 1, self._line[np.maximum(far, 0)])
+        more = (far >= 0) & (back >= 0)
+        more &= (self.owner[back] == self.owner) & (ahead[back] != line)
+        return np.concatenate((line[fits], back[more])), np.concatenate((ahead[fits], line[more]))
+
+    def next_begin(self, line: np.ndarray) -> np.ndarray:
+        """Where the text goes on after a line and the white space that follows it."""
+        return np.minimum(np.append(self.begin[1:], self.bounds[-1])[line], self.bounds[self.owner[line] + 1])
 
 
 def line_chunks(text: str) -> Iterator[tuple[int, int, int]]:
-    """Begin, end and number of lines of each chunk; together they are the whole text.
-
-    The ends of a line of several sentences end chunks too, so a paragraph that stands
-    alone in several documents is made of the same chunks in each.
-    """
-    lines = [m.end() for m in _LINE.finditer(text)]
-    begin = at = count = rolling = 0
-    opens = True  # whether a new line of the text begins here
-    for i, end in enumerate(lines):
-        closes = end == len(text) or "\n" in text[at:end]
-        if opens and not closes and count:
-            yield begin, at, count
-            begin, count, rolling = at, 0, 0
-        value = crc32(text[at:end].strip().encode("utf-8", "surrogatepass"))
-        rolling, before = value, rolling
-        count += 1
-        if (value + 31 * before) % DIVISOR == 0 and count > 1 or closes and not opens or i == len(lines) - 1:
-            yield begin, end, count
-            begin, count, rolling = end, 0, 0
-        opens, at = closes, end
+    """Begin, end (in bytes of UTF-8) and number of words of each line; together they are the whole text."""
+    lines = Lines([text.encode()])
+    begins = [0, *lines.begin[1:].tolist()]
+    yield from zip(begins, [*begins[1:], len(text.encode())], (lines.last - lines.first + 1).tolist() or [0], strict=True)
 
 
 def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
-    """Per row: ``doc_id, n_removed`` (characters) and ``text`` without repeated chunks.
+    """Per row: ``doc_id, n_removed`` (characters) and ``text`` without repeated passages.
 
-    The occurrence in the smallest ``doc_id`` stays, and the first within a document. White
-    space at the ends of a chunk is not compared. A null text stays null; empty texts and
-    texts of one line stay as they are. Rows with one id are treated as copies of one
-    document. Further columns are ignored.
+    A passage has two lines and ``LEAST_WORDS`` words or more. The occurrence in the smallest
+    ``doc_id`` stays, and the first within a document. White space at the ends of a passage is
+    not compared. A null text stays null; empty texts and texts of one line stay as
+    they are. Rows with one id are treated as copies of one document. Further columns are ignored.
     """
     texts = documents.select("doc_id", "text")
     with workspace(documents.sparkSession) as space:
-        keys = texts.mapInArrow(_emit(with_text=False), "doc_id long, begin int, end int, key long")
+        keys = texts.select("text").mapInArrow(_keys, "key long")
         repeated = space.store(keys.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key"), "repeated")
-        found = texts.mapInArrow(_emit(with_text=True), "doc_id long, begin int, end int, key long, chunk string")
+        found = texts.mapInArrow(_passages, "key long, digest long, doc_id long, begin int, end int")
         occurrences = space.store(found.join(broadcast_checked(repeated, 24), "key"), "occurrences")
-        # Grouping by the chunk itself is the comparison of bytes.
-        firsts = (
-            occurrences.groupBy("key", "chunk")
-            .agg(F.min(F.struct("doc_id", "begin")).alias("first"), F.count("*").alias("times"))
-            .where("times > 1").drop("times")
+        # Key and digest are independent and have 128 bits together, so passages that share them are equal.
+        firsts = space.store(
+            occurrences.groupBy("key", "digest")
+            .agg(F.min(F.struct("doc_id", "begin", "end")).alias("first"), F.count("*").alias("times"))
+            .where("times > 1").select("key", "digest", F.col("first.doc_id").alias("first_id"), F.col("first.begin").alias("first_begin"), F.col("first.end").alias("first_end")),
+            "firsts",
         )
-        surplus = space.store(
-            occurrences.join(firsts, ["key", "chunk"])
-            .where(F.struct("doc_id", "begin") != F.col("first"))
-            .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("spans")),
-            "surplus",
+        # Where a passage overlaps its own first occurrence, as in a line said many times, that one stays whole.
+        begin = F.when(F.col("doc_id") == F.col("first_id"), F.greatest("begin", "first_end")).otherwise(F.col("begin"))
+        removed = space.store(
+            occurrences.join(broadcast_checked(firsts, 64), ["key", "digest"])
+            .where("doc_id != first_id or begin != first_begin")
+            .select("doc_id", begin.alias("begin"), "end").where("begin < end")
+            .groupBy(F.col("doc_id").alias("its_id")).agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans")),
+            "removed",
         )
-        removed = space.store(surplus.select(F.col("doc_id").alias("its_id"), "spans"), "removed")
         joined = texts.join(broadcast_checked(removed, 160), F.col("doc_id") == F.col("its_id"), "left")
         kept = space.store(
             joined.select("doc_id", F.when(F.col("spans").isNull(), F.col("text")).otherwise(_without("text", "spans")).alias("text"), F.char_length("text").alias("length")),
@@ -87,24 +133,41 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
         )
 
 
-def _emit(with_text: bool):
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: tuple[list, ...] = ([], [], [], [], [])
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                text = text.as_py() or ""
-                for begin, end, count in line_chunks(text):
-                    chunk = text[begin:end].strip()
-                    if count > 1 and chunk.count(" ") + chunk.count("\n") + 1 >= LEAST_WORDS:
-                        key = hashlib.blake2b(chunk.encode(), digest_size=8).digest()
-                        for column, value in zip(rows, (doc_id, begin, end, int.from_bytes(key, "big", signed=True), chunk if with_text else None), strict=True):
-                            column.append(value)
-            types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.string())
-            columns = [pa.array(column, kind) for column, kind in zip(rows, types, strict=True)]
-            names = ["doc_id", "begin", "end", "key", "chunk"]
-            yield pa.record_batch(columns[: 5 if with_text else 4], names[: 5 if with_text else 4])
-
-    return emit
+def _slices(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts of about ``SLICE`` bytes together, with the number of the first."""
+    own: list[bytes] = []
+    size = 0
+    for i, text in enumerate(texts.cast(pa.binary())):
+        own.append(text.as_py() or b"")
+        size += len(own[-1])
+        if size >= SLICE or i == len(texts) - 1:
+            yield i + 1 - len(own), own
+            own, size = [], 0
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, texts in _slices(batch["text"]):
+            lines = Lines(texts)
+            first, last = lines.passages()
+            yield pa.record_batch([pa.array(lines.hashes(lines.begin[first], lines.end[last]).view(np.int64))], ["key"])
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch["doc_id"]
+        for number, texts in _slices(batch["text"]):
+            lines = Lines(texts)
+            first, last = lines.passages()
+            begin, end = lines.begin[first], lines.end[last]
+            data = b"".join(texts)
+            digests = b"".join([blake2b(data[b:e], digest_size=8).digest() for b, e in zip(begin.tolist(), end.tolist(), strict=True)])
+            start = lines.bounds[lines.owner[first]]
+            columns = [lines.hashes(begin, end).view(np.int64), np.frombuffer(digests, np.int64)]
+            spans = [(begin - start).astype(np.int32), (lines.next_begin(last) - start).astype(np.int32)]
+            yield pa.record_batch(
+                [*map(pa.array, columns), ids.take(pa.array(number + lines.owner[first])), *map(pa.array, spans)], ["key", "digest", "doc_id", "begin", "end"]
+            )
 
 
 def _without(text: str, spans: str) -> F.Column:
@@ -113,11 +176,11 @@ def _without(text: str, spans: str) -> F.Column:
         out = []
         for value, own in zip(texts.to_pylist(), removed.to_pylist(), strict=True):
             if value is not None and own:
-                at, parts = 0, []
+                data, at, parts = value.encode(), 0, []
                 for span in own:
-                    parts.append(value[at : span["begin"]])
-                    at = span["end"]
-                value = "".join([*parts, value[at:]])
+                    parts.append(data[at : span["begin"]])
+                    at = max(at, span["end"])
+                value = b"".join([*parts, data[at:]]).decode()
             out.append(value)
         return pa.array(out, pa.string())
 

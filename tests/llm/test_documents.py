@@ -166,6 +166,26 @@ def test_passage_of_several_lines_stays_once(spark):
         assert "".join((text or "")[b:e] for b, e, _ in line_chunks(text or "")) == (text or "")
 
 
+def _prose(draw: random.Random, words: int) -> str:
+    return " ".join(f"{draw.choice('bdfgklm')}{draw.randrange(10**5)}" for _ in range(words))
+
+
+def test_short_passages_go_from_first_to_last_line(spark):
+    draw = random.Random(5)
+    rows, want = [], {}
+    for number in range(40):
+        passage = " ".join(f"{_prose(draw, 10 + draw.randrange(3))}." for _ in range(5))
+        for copy in range(2):
+            before, after = (" ".join(f"{_prose(draw, 9)}." for _ in range(draw.randrange(1, 5))) for _ in range(2))
+            rows.append((2 * number + copy, f"{before} {passage} {after}", "en", "a", 0))
+            want[2 * number + copy] = f"{before} {after}" if copy else rows[-1][1]
+    chorus = "Sing this line with all of us. And é this one too, my friends.\n"
+    rows += [(100, chorus * 4, None, None, 0), (101, "Yes. No. Well. " + _prose(draw, 9) + ". Oh. Ah.", None, None, 0)]
+    rows.append((102, "Else. " + rows[-1][1], None, None, 0))
+    want |= {100: chorus, 101: rows[-2][1], 102: "Else. "}
+    assert {r.doc_id: r.text for r in remove_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect()} == want
+
+
 def test_empty_tables_give_no_rows(spark):
     empty, items = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
