@@ -1,7 +1,8 @@
 """Remove passages of several lines that documents share.
 
-A line is a sentence, or a line of the text that ends without a stop. Each smallest run of
-lines that makes a passage is looked up in all documents. A longer passage is made of such runs,
+A line is a sentence, or a part of a long one that ends where its words say so: text that is
+put in or left out elsewhere in a document doesn't move its ends. Each smallest run of lines
+that makes a passage is looked up in all documents. A longer passage is made of such runs,
 which overlap, so it is found from its first line to its last wherever it stands.
 """
 
@@ -20,6 +21,8 @@ from nearfare.llm.shared import broadcast_checked, workspace
 
 #: Shorter runs of lines stay: they recur by chance.
 LEAST_WORDS = 8
+#: Sentences of more words are divided: after every eighth pair of words or so, as their hash says, and after MOST_WORDS at the latest.
+LONG_SENTENCE, MOST_WORDS = 24, 16
 #: Bytes of text that are divided at once; a longer document is divided alone.
 SLICE = 1 << 20
 #: Base of the hash of a run of bytes, modulo 2^64, and a factor that spreads it.
@@ -52,6 +55,12 @@ class Lines:
         opens = np.ones(len(begin), bool)
         opens[1:] = closes[:-1] | (np.diff(owner) > 0) | (np.diff(breaks) > 0)
 
+        place, size = _places(opens)
+        long = size > LONG_SENTENCE
+        at = np.flatnonzero(long & (place > 1))
+        opens[at[self.hashes(begin[at - 2], end[at - 1]) >> np.uint64(61) == 0]] = True
+        opens |= long & (_places(opens)[0] % MOST_WORDS == 0)
+
         self.first = np.flatnonzero(opens)
         self.last = np.append(self.first[1:], len(begin))[: len(self.first)] - 1
         self.begin, self.end, self.owner = begin[self.first], end[self.last], owner[self.first]
@@ -86,6 +95,13 @@ class Lines:
         return np.minimum(np.append(self.begin[1:], self.bounds[-1])[line], self.bounds[self.owner[line] + 1])
 
 
+def _places(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each word in its run, and the size of that run."""
+    first = np.flatnonzero(opens)
+    sizes = np.diff(np.append(first, len(opens)))
+    return np.arange(len(opens)) - np.repeat(first, sizes), np.repeat(sizes, sizes)
+
+
 def line_chunks(text: str) -> Iterator[tuple[int, int, int]]:
     """Begin, end (in bytes of UTF-8) and number of words of each line; together they are the whole text."""
     lines = Lines([text.encode()])
@@ -98,7 +114,7 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
 
     A passage has two lines and ``LEAST_WORDS`` words or more. The occurrence in the smallest
     ``doc_id`` stays, and the first within a document. White space at the ends of a passage is
-    not compared. A null text stays null; empty texts and texts of one line stay as
+    not compared. A null text stays null; empty texts and texts of one short sentence stay as
     they are. Rows with one id are treated as copies of one document. Further columns are ignored.
     """
     texts = documents.select("doc_id", "text")

@@ -186,6 +186,29 @@ def test_short_passages_go_from_first_to_last_line(spark):
     assert {r.doc_id: r.text for r in remove_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect()} == want
 
 
+def test_long_sentence_that_recurs_goes(spark):
+    draw = random.Random(6)
+    rows, want = [], {}
+    for number in range(30):
+        passage = f"{_prose(draw, 25 + number)}."
+        listed = " | ".join(_prose(draw, 2) for _ in range(30))
+        for copy in range(2):
+            rows.append((4 * number + copy, f"{_prose(draw, 9)}. {passage} {_prose(draw, 9)}.", "en", "a", 0))
+            rows.append((4 * number + 2 + copy, listed, "en", "a", 0))
+            want |= {4 * number + copy: len(passage) + 1 if copy else 0, 4 * number + 2 + copy: len(listed) if copy else 0}
+    assert {r.doc_id: r.n_removed for r in remove_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect()} == want
+
+
+def test_passage_within_unpunctuated_text_loses_its_middle(spark):
+    draw = random.Random(7)
+    passages = [_prose(draw, 55) for _ in range(40)]
+    rows = [(40 * copy + i, f"{_prose(draw, 30 + i)} {text} {_prose(draw, 30)}", "en", "a", 0) for copy in range(2) for i, text in enumerate(passages)]
+    removed = {r.doc_id: r.n_removed for r in remove_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert not any(removed[i] for i in range(40))
+    shares = [removed[40 + i] / len(text) for i, text in enumerate(passages)]
+    assert min(shares) > 0.2 and sum(shares) / 40 > 0.6
+
+
 def test_empty_tables_give_no_rows(spark):
     empty, items = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
