@@ -79,6 +79,12 @@ class Search:
             self.compare(group.rows, node.rows)
 
     def compare(self, group: np.ndarray, rows: np.ndarray) -> None:
+        """Score all pairs, ``LEAF`` by ``LEAF`` at once: balls that gather no rows leave large leaves."""
+        for i in range(0, len(group), LEAF):
+            for j in range(0, len(rows), LEAF):
+                self._compare_tile(group[i : i + LEAF], rows[j : j + LEAF])
+
+    def _compare_tile(self, group: np.ndarray, rows: np.ndarray) -> None:
         scores = self.queries[group] @ self.data[rows].T
         ids = np.broadcast_to(self.ids[rows], scores.shape)
         scores = np.where(ids == self.query_ids[group][:, None], -np.inf, scores)
