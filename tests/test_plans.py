@@ -13,7 +13,7 @@ def _plan(df) -> str:
 
 def test_scan_path_ranks_without_python_or_pair_shuffle(spark):
     s = fares.fare_split(spark, data_dir("sf0.01"))
-    ranked = fares._ranked(s.train, s.test, s.train_rows, s.test_rows, 100, strategy="scan")
+    ranked = fares.ranked_rides(s.train, s.test, s.train_rows, s.test_rows, 100, strategy="scan")
     plan = _plan(ranked)
     assert "BroadcastNestedLoopJoin" in plan
     assert "WindowGroupLimit" in plan
@@ -25,6 +25,6 @@ def test_scan_path_ranks_without_python_or_pair_shuffle(spark):
 
 def test_grid_path_has_no_python(spark):
     train, test, n_train, n_test = fares.time_split(spark, data_dir("sf0.01"))
-    ranked = fares._ranked(train, test, n_train, n_test, 10, strategy="grid")
+    ranked = fares.ranked_rides(train, test, n_train, n_test, 10, strategy="grid")
     plan = _plan(ranked)
     assert "Python" not in plan and "CartesianProduct" not in plan
