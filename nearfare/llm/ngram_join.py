@@ -113,14 +113,15 @@ def parity_sketch(shingles: np.ndarray) -> bytes:
 
 
 def close_forest(sketches: list[bytes], sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Pairs of positions that connect all sets of the given similarity, and few others.
+    """A forest over positions that connects all sets of the given similarity, and few others.
 
     A leader is joined with every set that may be linked to a set near the leader. Sets near
     it have then met all that they may be linked to and are done; the next leader is one of the rest.
+    Only the first pair between two trees is returned, so there are fewer pairs than sets.
     """
     width = min(map(len, sketches)) // 8
     folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width)) for s in sketches])
-    found, left = [], np.arange(len(sketches))
+    found, left, tree = [], np.arange(len(sketches)), np.arange(len(sketches))
     while len(left) > 1:
         leader, left = left[0], left[1:]
         distance = np.bitwise_count(folded[left] ^ folded[leader]).sum(axis=1, dtype=np.int64)
@@ -131,7 +132,10 @@ def close_forest(sketches: list[bytes], sizes: np.ndarray, percent: int) -> list
         # By way of a set between them, which is at most 100 / percent times as large as either.
         reach = own + its / 2 + 1.5 * (100 * small / percent)
         joined = (10_000 * small >= percent**2 * large) & ((100 + percent) * distance <= (100 - percent) * reach)
-        found += [(int(leader), int(x)) for x in left[joined]]
+        others, first = np.unique(tree[left[joined]], return_index=True)
+        fresh = others != tree[leader]
+        found += [(int(leader), int(x)) for x in left[joined][first[fresh]]]
+        tree[np.isin(tree, others[fresh])] = tree[leader]
         left = left[~near]
     return found
 

@@ -80,6 +80,14 @@ def test_sketches_part_shared_passages_but_no_linked_sets(size):
     assert len(set(group[versions:])) >= 18
 
 
+def test_many_near_copies_form_a_tree():
+    draw = np.random.default_rng(5)
+    first = draw.integers(0, 1 << 63, 300, dtype=np.uint64)
+    copies = [np.unique(np.concatenate((first[draw.random(300) > 0.03], draw.integers(0, 1 << 63, 9, dtype=np.uint64)))) for _ in range(2000)]
+    pairs = close_forest([parity_sketch(s) for s in copies], np.array([len(s) for s in copies]), 80)
+    assert len(pairs) == 1999
+
+
 def test_contamination_equals_a_search_for_every_window(spark, documents):
     texts = dict(documents.select("doc_id", "text").collect())
     items = [(1, " ".join(texts[3].split()[:12]) + "."), (2, "one"), (10, texts[50]), (11, None), (12, " "), (13, texts[50])]
