@@ -13,9 +13,11 @@ from nearfare.llm.mixing import mix_sources
 from nearfare.llm.ngram_join import near_duplicates
 from nearfare.llm.page_text import page_texts
 from nearfare.llm.personal_data import personal_data
+from nearfare.llm.phrases import collocations
 from nearfare.llm.quality import fit_quality, grade_documents
 from nearfare.llm.shared import read_table, shared_folder
 from nearfare.llm.sharding import shard_documents
+from nearfare.llm.token_alignment import alignment_summary
 from nearfare.llm.top_scores import top_scores, whole_components
 from nearfare.llm.warc import archived_pages, write_warc
 
@@ -99,3 +101,13 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of several lines that an earlier one has."""
     return remove_repeated_chunks(read_table(spark, folder, "documents"))
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers divide every document, and how common the pairs of tokens are that stand for each other."""
+    return alignment_summary(read_table(spark, folder, "documents"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The firmest phrases of two to four words in each language."""
+    return collocations(read_table(spark, folder, "documents"))

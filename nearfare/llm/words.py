@@ -8,6 +8,7 @@ block, so no Python string is made for a word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -20,8 +21,13 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTES[65:91] = _BYTES[97:123]
+
+
+@lru_cache(maxsize=4)
+def _byte_values(seed: int) -> np.ndarray:
+    values = np.random.default_rng(7 + seed).integers(1, 1 << 63, 256, dtype=np.uint64)
+    values[65:91] = values[97:123]
+    return values
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -41,10 +47,22 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return of(_BASE), of(_INVERSE)
 
 
-def word_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each block of texts: index of its first text, word hashes, and where each text's words begin.
+@dataclass(frozen=True)
+class Words:
+    """The words of a block of texts: their hashes, where in ``data`` each begins and ends, and where each text's begin."""
+
+    data: np.ndarray
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    begins: np.ndarray
 
-    The last array has one entry more than the block has texts. Null counts as empty.
+
+def located_words(texts: pa.Array, gaps: np.ndarray = _SPACE, seed: int = 0) -> Iterator[tuple[int, Words]]:
+    """For each block of texts, the index of its first text and its words, which end at the bytes that ``gaps`` marks.
+
+    ``begins`` has one entry more than the block has texts. Null counts as empty. Two words
+    with one hash have different ones for most other seeds.
     """
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -53,24 +71,30 @@ def word_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1)
         bounds = offsets[first : last + 1] - offsets[first]
-        hashes, begins = _hash_words(data[offsets[first] : offsets[last]], bounds)
-        yield first, hashes, begins
+        yield first, _hash_words(data[offsets[first] : offsets[last]], bounds, gaps, _byte_values(seed))
         first = last
 
 
-def _hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each block of texts: index of its first text, word hashes, and where each text's words begin."""
+    for first, words in located_words(texts):
+        yield first, words.hashes, words.begins
+
+
+def _hash_words(data: np.ndarray, bounds: np.ndarray, gaps: np.ndarray, values: np.ndarray) -> Words:
     n = len(data)
     if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    inside = ~_SPACE[data]
+        none = np.zeros(0, np.int64)
+        return Words(data, none.view(np.uint64), none, none, np.zeros(len(bounds), np.int64))
+    inside = ~gaps[data]
     edge = np.zeros(n + 1, bool)
     edge[bounds] = True
     before = np.concatenate(([False], inside[:-1])) & ~edge[:-1]
     after = np.concatenate((inside[1:], [False])) & ~edge[1:]
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
     power, inverse = _powers(1 << max(20, int(n - 1).bit_length()))
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * power[:n])))
-    return mix((total[ends] - total[starts]) * inverse[starts]), np.searchsorted(starts, bounds)
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[data] * power[:n])))
+    return Words(data, mix((total[ends] - total[starts]) * inverse[starts]), starts, ends, np.searchsorted(starts, bounds))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
