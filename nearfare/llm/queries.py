@@ -14,6 +14,7 @@ from nearfare.llm.ngram_join import near_duplicates
 from nearfare.llm.page_text import page_texts
 from nearfare.llm.personal_data import personal_data
 from nearfare.llm.phrases import collocations
+from nearfare.llm.projected_search import nearest_vectors
 from nearfare.llm.quality import fit_quality, grade_documents
 from nearfare.llm.shared import read_table, shared_folder
 from nearfare.llm.sharding import shard_documents
@@ -111,3 +112,9 @@ def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The firmest phrases of two to four words in each language."""
     return collocations(read_table(spark, folder, "documents"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """About the ten nearest vectors, by Euclidean distance, of every hundredth vector."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
