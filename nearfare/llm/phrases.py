@@ -23,9 +23,10 @@ from nearfare.llm.words import located_words, mix
 #: Phrases have this many words at most; a suffix is no longer.
 DEPTH = 4
 COLUMNS = [f"w{i}" for i in range(1, DEPTH + 1)]
-#: Suffixes that a task sorts, about, and those that one leading phrase may add to them.
+#: Suffixes that a task sorts, about.
 TASK_SUFFIXES = 1 << 21
-HEAVY_SUFFIXES = 1 << 18
+#: A phrase that leads one in so many suffixes, or more than this number, is divided among tasks by the word that follows.
+HEAVY_SHARE, HEAVY_SUFFIXES = 200, 1 << 19
 #: Suffixes that are put together before they are sent.
 BLOCK_SUFFIXES = 1 << 21
 #: Bits of the filter for words that may be frequent; its size doesn't depend on the texts.
@@ -51,11 +52,12 @@ def collocations(documents: DataFrame, least: int = 30, within: int = 80, top: i
     with workspace(documents.sparkSession) as space:
         seed, vocabulary = _vocabulary(space, texts, least)
         frequent = space.store(vocabulary.where(F.col("n") >= least), "frequent")
+        totals = space.store(vocabulary.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
+        space.drop(f"vocabulary-{seed}")
         suffixes = space.store(_suffixes(texts, seed, _filter(frequent)), "suffixes")
         phrases = space.store(_count_phrases(space, suffixes, least), "phrases")
         single = frequent.select(F.col("code").alias("w1"), *(F.lit(0).cast("long").alias(c) for c in COLUMNS[1:]), "n")
         kept = space.store(_firm(phrases, phrases.union(single), within), "kept")
-        totals = vocabulary.groupBy("lang").agg(F.sum("n").alias("n"))
         return space.finish(_best(kept, frequent, totals, top))
 
 
@@ -145,12 +147,12 @@ def _put_together(blocks: list[np.ndarray]) -> pa.RecordBatch:
 def _count_phrases(space: Workspace, suffixes: DataFrame, least: int) -> DataFrame:
     """Phrases of two words or more with at least ``least`` occurrences ``n``; shorter ones have codes of 0 at their end."""
     # Suffixes are routed by their first word, and by one more for as long as what they have in common leads too many.
-    routed, counted = suffixes.withColumn("led", F.lit(1)), []
+    routed, counted, count_all = suffixes.withColumn("led", F.lit(1)), [], suffixes.count()
     for depth in range(1, DEPTH):
         lead = COLUMNS[:depth]
         heavy = space.store(
             routed.where(f"led = {depth} and w{depth} <> 0").groupBy(*lead).agg(F.sum("n").alias("n"), F.count("*").alias("rows"))
-            .where(F.col("rows") > HEAVY_SUFFIXES).select(*lead, "n"),
+            .where(F.col("rows") > min(HEAVY_SUFFIXES, count_all // HEAVY_SHARE)).select(*lead, "n"),
             f"heavy-{depth}",
         )
         if heavy.isEmpty():
@@ -165,7 +167,7 @@ def _count_phrases(space: Workspace, suffixes: DataFrame, least: int) -> DataFra
             *words, times, led = (np.concatenate(columns) for columns in zip(*parts, strict=True))
             yield from equal_parts(words, times, led, least)
 
-    tasks = max(1, -(-suffixes.count() // TASK_SUFFIXES))
+    tasks = max(1, -(-count_all // TASK_SUFFIXES))
     route = F.xxhash64(*(F.when(F.col("led") > i, F.col(c)).otherwise(0) for i, c in enumerate(COLUMNS)))
     sent = routed.select(*COLUMNS, "n", "led").repartition(max(tasks, routed.sparkSession.sparkContext.defaultParallelism), route)
     found = sent.mapInArrow(count, ", ".join(f"{c} long" for c in [*COLUMNS, "n"]))
