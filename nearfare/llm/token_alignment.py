@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearfare.llm.shared import BROADCAST_BYTES, workspace
+from nearfare.llm.words import mix
 
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,9 +36,8 @@ SLICE = 1 << 18
 SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, a array<int>, b array<int>, times array<int>"
 
 
-@dataclass
-class Window:
-    """Aligned ids: ``groups`` as text, and in ``links`` the pairs of ids of tokens that overlap."""
+class Window(NamedTuple):
+    """Aligned ids: ``groups`` as text, and in ``links`` the pairs of ids of tokens that overlap, as one number each."""
 
     groups: str
     n_groups: int
@@ -65,6 +66,8 @@ class Pair:
         self.token_b = [self._piece(i) for i in range(self._pieces.get_piece_size())]
         self._sizes = [np.array([len(token) for token in tokens]) for tokens in (self.token_a, self.token_b)]
         self._marked = [np.array([token[:1] == b" " for token in tokens]) for tokens in (self.token_a, self.token_b)]
+        self._lengths = [sizes.tolist() for sizes in self._sizes]
+        self._names = [str(i) for i in range(len(self.token_a))]
         self._known: dict[tuple[tuple[int, ...], tuple[int, ...]], Window] = {}
 
     def _piece(self, i: int) -> bytes:
@@ -82,7 +85,7 @@ class Pair:
     def align_texts(self, encoded: list[tuple[list[int], list[int]]]) -> Alignment:
         """Cut the texts, taken as one row of bytes, into windows, and put together what is known of these."""
         row_a, row_b = (list(chain.from_iterable(ids)) for ids in zip(*encoded, strict=True))
-        a, b = np.array(row_a, np.int64), np.array(row_b, np.int64)
+        a, b = (np.fromiter(ids, np.int64, len(ids)) for ids in (row_a, row_b))
         n_a, n_b = (np.array([len(ids[side]) for ids in encoded], np.int64) for side in (0, 1))
         start_a, start_b = (np.cumsum(sizes[ids]) - sizes[ids] for ids, sizes in zip((a, b), self._sizes, strict=True))
         # A text begins with a space, so that no window holds parts of two.
@@ -118,39 +121,50 @@ class Pair:
 
     def align(self, a: tuple[int, ...], b: tuple[int, ...]) -> Window:
         """Group ids of equal bytes from one end that both sides share to the next."""
+        names = self._names
         if len(a) == 1 or len(b) == 1:
-            return Window(f"{','.join(map(str, a))}|{','.join(map(str, b))}", 1, [i << 16 | j for i in a for j in b])
-        i = j = from_a = from_b = end_a = end_b = 0
-        groups, links = [], []
-        while i < len(a):
-            links.append(a[i] << 16 | b[j])
-            next_a, next_b = end_a + len(self.token_a[a[i]]), end_b + len(self.token_b[b[j]])
-            if next_a <= next_b:
-                i, end_a = i + 1, next_a
-            if next_b <= next_a:
-                j, end_b = j + 1, next_b
-            if next_a == next_b:
-                groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-                from_a, from_b = i, j
-        return Window(";".join(groups), len(groups), links)
+            return Window(f"{','.join([names[i] for i in a])}|{','.join([names[i] for i in b])}", 1, [i << 16 | j for i in a for j in b])
+        length_a, length_b = self._lengths
+        rest = iter(b)
+        other = next(rest)
+        # How much further the token of A reaches than that of B.
+        ahead = length_a[a[0]] - length_b[other]
+        own_a, own_b, groups, links = [names[a[0]]], [names[other]], [], [a[0] << 16 | other]
+        at, last = 1, len(a)
+        while True:
+            if ahead == 0:
+                groups.append(f"{','.join(own_a)}|{','.join(own_b)}")
+                if at == last:
+                    return Window(";".join(groups), len(groups), links)
+                other = next(rest)
+                ahead = length_a[a[at]] - length_b[other]
+                own_a, own_b = [names[a[at]]], [names[other]]
+                at += 1
+            elif ahead > 0:
+                other = next(rest)
+                ahead -= length_b[other]
+                own_b.append(names[other])
+            else:
+                ahead += length_a[a[at]]
+                own_a.append(names[a[at]])
+                at += 1
+            links.append(a[at - 1] << 16 | other)
 
 
 def _equal_windows(ids: tuple[np.ndarray, np.ndarray], bounds: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """One window of each kind, and the kind of each window; those of over four ids on a side are a kind each."""
-    packed, short = [], np.ones(len(bounds[0]) - 1, bool)
-    for side, at in zip(ids, bounds, strict=True):
-        code, size = np.zeros(len(at) - 1, np.uint64), np.diff(at)
-        for i in range(4):
-            own = size > i
-            code[own] = code[own] << np.uint64(16) | (side[at[:-1][own] + i] + 1).astype(np.uint64)
-        packed.append(code)
-        short &= size <= 4
-    order = np.lexsort((*packed, short))
-    new = np.ones(len(order), bool)
-    new[1:] = (packed[0][order][1:] != packed[0][order][:-1]) | (packed[1][order][1:] != packed[1][order][:-1]) | ~short[order][1:]
-    which = np.empty(len(order), np.int64)
-    which[order] = np.cumsum(new) - 1
-    return order[new], which
+    """One window of each kind, and the kind of each window: windows of equal hashes, which are then compared."""
+    code = np.zeros(len(bounds[0]) - 1, np.uint64)
+    if not len(code):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    places = [np.arange(len(side)) - np.repeat(at[:-1], np.diff(at)) for side, at in zip(ids, bounds, strict=True)]
+    for side, at, place in zip(ids, bounds, places, strict=True):
+        code = mix(code) + np.add.reduceat(mix((side << 32 | place + 1).astype(np.uint64)), at[:-1])
+    _, first, which = np.unique(code, return_index=True, return_inverse=True)
+    for side, at, place in zip(ids, bounds, places, strict=True):
+        size, like = np.diff(at), first[which]
+        if (size != size[like]).any() or (side != side[np.repeat(at[like], size) + place]).any():
+            return np.arange(len(code)), np.arange(len(code))
+    return first, which
 
 
 @lru_cache(maxsize=1)
