@@ -176,10 +176,14 @@ def neighbors_for_ks(ranked: DataFrame, ks: Sequence[tuple[int, int]]) -> DataFr
 
 
 def neighbor_summary(ranked_k: DataFrame, keys: Sequence[str] = ("k_requested", "query_id")) -> DataFrame:
-    """Per query (and k): neighbour count, label sum and the k-th distance."""
+    """Per query (and k): neighbour count, label sum and the k-th distance.
+
+    A row is one neighbour, or a profile of ``weight`` equal ones with the sum of their labels.
+    """
+    merged = "weight" in ranked_k.columns
     return ranked_k.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("neighbor_count"),
-        F.sum("neighbor_label").alias("label_sum"),
+        (F.sum("weight") if merged else F.count(F.lit(1))).alias("neighbor_count"),
+        F.sum("label_sum" if merged else "neighbor_label").alias("label_sum"),
         F.max("dist").alias("kth_distance"),
     )
 

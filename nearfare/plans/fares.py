@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from nearfare.functions import distance as D
 from nearfare.operators import neighbors as NB
 from nearfare.operators.evaluation import sweep_summary
+from nearfare.operators.profile_search import nearest_profiles
 from nearfare.operators.prepare import LABELED_COLUMNS, labeled_rides, latest_version
 from nearfare.operators.sampling import floor_fraction, split_sides, take_fraction
 from nearfare.session import materialize, write_table
@@ -102,9 +103,17 @@ def ranked_rides(split_train: DataFrame, split_test: DataFrame, train_rows: int,
 
 
 def fare_predictions_for(train: DataFrame, test: DataFrame, train_rows: int, test_rows: int, ks=SWEEP_KS, metric: str = "mixed", spec: D.FeatureSpec = RIDE_FEATURES, extra=(), strategy: str = "auto") -> DataFrame:
-    """Per (K, test row): rounded actual and prediction, neighbour count, k-th distance, error."""
+    """Per (K, test row): rounded actual and prediction, neighbour count, k-th distance, error.
+
+    Above :data:`NB.SCAN_PAIR_LIMIT` pairs, or with the strategy ``profiles``, training rides are merged
+    into profiles that are searched by trees; the neighbours are the same.
+    """
     kk = NB.effective_ks(ks, train_rows)
-    ranked = ranked_rides(train, test, train_rows, test_rows, max(k for _, k in kk), metric, spec, strategy)
+    k_max = max(k for _, k in kk)
+    if strategy == "profiles" or strategy == "auto" and metric != "cosine" and train_rows * test_rows > NB.SCAN_PAIR_LIMIT:
+        ranked = nearest_profiles(test, train, spec, k_max, metric=metric)
+    else:
+        ranked = ranked_rides(train, test, train_rows, test_rows, k_max, metric, spec, strategy)
     return NB.predictions(test, ranked, kk, extra=extra)
 
 
