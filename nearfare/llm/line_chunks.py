@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearfare.llm.shared import broadcast_checked, workspace
+from nearfare.llm.shared import BROADCAST_BYTES, broadcast_checked, mark_keys, marked, workspace
 
 #: Shorter runs of lines stay: they recur by chance.
 LEAST_WORDS = 8
@@ -25,6 +25,8 @@ LEAST_WORDS = 8
 LONG_SENTENCE, MOST_WORDS = 24, 16
 #: Bytes of text that are divided at once; a longer document is divided alone.
 SLICE = 1 << 20
+#: Bits of the filter for runs that recur; its size doesn't depend on the texts.
+FILTER_BITS = 1 << 27
 #: Base of the hash of a run of bytes, modulo 2^64, and a factor that spreads it.
 BASE, SPREAD = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 
@@ -121,8 +123,10 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
     with workspace(documents.sparkSession) as space:
         keys = texts.select("text").mapInArrow(_keys, "key long")
         repeated = space.store(keys.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key"), "repeated")
-        found = texts.mapInArrow(_passages, "key long, digest long, doc_id long, begin int, end int")
-        occurrences = space.store(found.join(broadcast_checked(repeated, 24), "key"), "occurrences")
+        # Most other runs are left out where they are found; the counts below leave out the rest.
+        marks = documents.sparkSession.sparkContext.broadcast(mark_keys(repeated, "key", FILTER_BITS))
+        found = texts.mapInArrow(lambda batches: _passages(batches, marks.value), "key long, digest long, doc_id long, begin int, end int")
+        occurrences = space.store(found, "occurrences")
         # Key and digest are independent and have 128 bits together, so passages that share them are equal.
         firsts = space.store(
             occurrences.groupBy("key", "digest")
@@ -139,7 +143,8 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
             .groupBy(F.col("doc_id").alias("its_id")).agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans")),
             "removed",
         )
-        joined = texts.join(broadcast_checked(removed, 160), F.col("doc_id") == F.col("its_id"), "left")
+        size = removed.agg(F.sum(F.size("spans") * 40 + 80)).first()[0] or 0
+        joined = texts.join(removed.hint("broadcast" if size <= BROADCAST_BYTES else "merge"), F.col("doc_id") == F.col("its_id"), "left")
         kept = space.store(
             joined.select("doc_id", F.when(F.col("spans").isNull(), F.col("text")).otherwise(_without("text", "spans")).alias("text"), F.char_length("text").alias("length")),
             "kept",
@@ -169,17 +174,20 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(lines.hashes(lines.begin[first], lines.end[last]).view(np.int64))], ["key"])
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _passages(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch["doc_id"]
         for number, texts in _slices(batch["text"]):
             lines = Lines(texts)
             first, last = lines.passages()
+            key = lines.hashes(lines.begin[first], lines.end[last])
+            own = marked(marks, key)
+            first, last, key = first[own], last[own], key[own]
             begin, end = lines.begin[first], lines.end[last]
             data = b"".join(texts)
             digests = b"".join([blake2b(data[b:e], digest_size=8).digest() for b, e in zip(begin.tolist(), end.tolist(), strict=True)])
             start = lines.bounds[lines.owner[first]]
-            columns = [lines.hashes(begin, end).view(np.int64), np.frombuffer(digests, np.int64)]
+            columns = [key.view(np.int64), np.frombuffer(digests, np.int64)]
             spans = [(begin - start).astype(np.int32), (lines.next_begin(last) - start).astype(np.int32)]
             yield pa.record_batch(
                 [*map(pa.array, columns), ids.take(pa.array(number + lines.owner[first])), *map(pa.array, spans)], ["key", "digest", "doc_id", "begin", "end"]

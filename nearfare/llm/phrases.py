@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearfare.llm.shared import Workspace, broadcast_checked, workspace
+from nearfare.llm.shared import Workspace, broadcast_checked, mark_keys, marked, workspace
 from nearfare.llm.words import located_words, mix
 
 #: Phrases have this many words at most; a suffix is no longer.
@@ -54,7 +54,7 @@ def collocations(documents: DataFrame, least: int = 30, within: int = 80, top: i
         frequent = space.store(vocabulary.where(F.col("n") >= least), "frequent")
         totals = space.store(vocabulary.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
         space.drop(f"vocabulary-{seed}")
-        suffixes = space.store(_suffixes(texts, seed, _filter(frequent)), "suffixes")
+        suffixes = space.store(_suffixes(texts, seed, mark_keys(frequent, "code", FILTER_BITS)), "suffixes")
         phrases = space.store(_count_phrases(space, suffixes, least), "phrases")
         single = frequent.select(F.col("code").alias("w1"), *(F.lit(0).cast("long").alias(c) for c in COLUMNS[1:]), "n")
         kept = space.store(_firm(phrases, phrases.union(single), within), "kept")
@@ -96,23 +96,11 @@ def _codes(langs: pa.Array, first: int, begins: np.ndarray, hashes: np.ndarray)
     return np.maximum(mix(hashes ^ np.repeat(own, np.diff(begins))), np.uint64(1))
 
 
-def _filter(frequent: DataFrame) -> np.ndarray:
-    """Whether a word with these last bits may be frequent."""
-    bit = F.pmod("code", F.lit(FILTER_BITS)) + 1
-    parts = frequent.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    marks = np.zeros(FILTER_BITS, bool)
-    # Parts have 32,768 bits each, and there are FILTER_BITS of these in all.
-    for part, bits in parts.collect():
-        marks[(part - 1) << 15 : part << 15] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
-    return np.packbits(marks)
-
-
 def _suffixes(texts: DataFrame, seed: int, marks: np.ndarray) -> DataFrame:
     """Up to four words from each position as codes, with ``n``, how often they follow each other in some of the texts."""
     shared = texts.sparkSession.sparkContext.broadcast(marks)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        may_be = np.unpackbits(shared.value).view(bool)
         pending: list[np.ndarray] = []
         for batch in batches:
             for first, found in located_words(batch["text"], _GAPS, seed):
@@ -121,7 +109,7 @@ def _suffixes(texts: DataFrame, seed: int, marks: np.ndarray) -> DataFrame:
                 opens = np.ones(len(codes) + 1, bool)
                 opens[1:-1] = broken[found.starts[1:]] > broken[found.ends[:-1]]
                 opens[found.begins] = True
-                usual = may_be[(codes & np.uint64(FILTER_BITS - 1)).astype(np.int64)]
+                usual = marked(shared.value, codes)
                 rows, follows = np.zeros((DEPTH, len(codes)), np.uint64), usual
                 for i in range(DEPTH):
                     rows[i, : len(follows)][follows] = codes[i:][follows]

@@ -6,6 +6,7 @@ import uuid
 from contextlib import contextmanager
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +79,23 @@ def broadcast_checked(stored: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(stored) if stored.count() * row_bytes <= BROADCAST_BYTES else stored
 
 
+def mark_keys(keys: DataFrame, column: str, bits: int) -> np.ndarray:
+    """A filter of ``bits`` bits, however many keys there are: see :func:`marked`. ``bits`` is a power of two."""
+    bit = F.pmod(column, F.lit(bits)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("own"))
+    marks = np.zeros(max(bits, 1 << 15) >> 3, np.uint8)
+    # Parts have 32,768 bits each.
+    for part, own in parts.collect():
+        marks[(part - 1) << 12 : part << 12] = np.frombuffer(own, np.uint8)
+    return marks
+
+
+def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """True for every key that is in the filter, and for a few others."""
+    place = keys.view(np.uint64) & np.uint64(8 * len(marks) - 1)
+    return (marks[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1).view(bool)
+
+
 def split_words(text: str | F.Column, separators: str) -> F.Column:
     """The words between runs of ``separators``, after an empty string and before another; null has no words."""
     text = F.col(text) if isinstance(text, str) else text
