@@ -54,7 +54,7 @@ def collocations(documents: DataFrame, least: int = 30, within: int = 80, top: i
         frequent = space.store(vocabulary.where(F.col("n") >= least), "frequent")
         totals = space.store(vocabulary.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
         space.drop(f"vocabulary-{seed}")
-        suffixes = space.store(_suffixes(texts, seed, mark_keys(frequent, "code", FILTER_BITS)), "suffixes")
+        suffixes = space.store(_suffixes(texts, seed, mark_keys(frequent, "code", FILTER_BITS)), "suffixes", "zstd")
         phrases = space.store(_count_phrases(space, suffixes, least), "phrases")
         single = frequent.select(F.col("code").alias("w1"), *(F.lit(0).cast("long").alias(c) for c in COLUMNS[1:]), "n")
         kept = space.store(_firm(phrases, phrases.union(single), within), "kept")

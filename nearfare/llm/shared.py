@@ -37,11 +37,11 @@ class Workspace:
         self.stored: list[str] = []
         self.kept: set[str] = set()
 
-    def store(self, df: DataFrame, name: str) -> DataFrame:
+    def store(self, df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
         """Write ``df`` once and return it as read back, so that later steps neither repeat nor lose it."""
         path = f"{self.folder}/{name}"
         self.stored.append(name)
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def keep(self, name: str, df: DataFrame | None = None) -> DataFrame:
