@@ -108,6 +108,13 @@ def mixed(spec: FeatureSpec, a: Side, b: Side) -> Column:
     return euclidean(spec, a, b) + categorical(spec, a, b)
 
 
+def weighted(spec: FeatureSpec, weights: dict[str, float], a: Side, b: Side) -> Column:
+    """The mixed distance with each squared difference and each mismatch times its feature's weight."""
+    squares = [numeric_difference(a(n), b(n)) * numeric_difference(a(n), b(n)) * F.lit(float(weights[n])) for n in spec.numeric]
+    unequal = [F.when(a(n) != b(n), F.lit(float(weights[n]))).otherwise(F.lit(0.0)) for n in spec.categorical]
+    return F.sqrt(_sum(squares or [F.lit(0.0)])) * F.lit(spec.numeric_weight) + _sum(unequal or [F.lit(0.0)]) / F.lit(float(spec.total))
+
+
 def manhattan(spec: FeatureSpec, a: Side, b: Side, weight: float = 1.0) -> Column:
     """Sum of absolute numeric differences times ``weight``."""
     terms = [F.abs(numeric_difference(a(n), b(n))) for n in spec.numeric]
