@@ -36,9 +36,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their shares; a document comes as often as it is taken."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
+    # Names with spaces, so that they don't meet a column of the documents.
+    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").alias("copies in the mix"))
     repeated = docs.join(broadcast_checked(copies, 48), "doc_id")
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
+    numbers = F.explode(F.sequence(F.lit(1).cast("long"), "copies in the mix"))
+    return repeated.withColumn("number in the mix", numbers).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
