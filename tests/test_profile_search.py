@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from nearfare.functions.distance import FeatureSpec, metric_distance
 from nearfare.operators import neighbors, profile_search
 from nearfare.operators.kd_tree import Tree
+from nearfare.operators.sampling import split_sides
+from nearfare.session import materialize
 
 SPEC = FeatureSpec(("x", "y", "hour", "flat"), ("town", "kind"))
 SCHEMA = "id string, x float, y double, hour int, flat double, town string, kind string, label double"
@@ -43,6 +45,13 @@ def test_profiles_give_the_neighbours_of_a_scan(spark, monkeypatch, cell, metric
     assert "2-nan" not in {row[0] for row in summary(merged)}
 
 
+def test_both_sides_may_stem_from_one_table(spark):
+    sides = materialize(split_sides(materialize(spark.createDataFrame(_rows(300, 1), SCHEMA))))
+    train, test = (sides.where(F.col("side") == side).drop("side") for side in ("train", "test"))
+    found = profile_search.nearest_profiles(test, train, SPEC, 3)
+    assert found.select("query_id").distinct().count() == test.where("not isnan(x)").count()
+
+
 def test_no_rows_have_no_neighbours(spark):
     table = spark.createDataFrame(_rows(3, 1), SCHEMA)
     assert profile_search.nearest_profiles(table, table.limit(0), SPEC, 3).count() == 0
