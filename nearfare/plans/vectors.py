@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearfare.functions.distance import vector_cosine, vector_euclidean
 from nearfare.operators import neighbors as NB
+from nearfare.operators.vector_search import nearest_vectors
 from nearfare.session import materialize
 from nearfare.sources.tables import read_embeddings
 
@@ -27,13 +29,12 @@ def holdout_split(vectors: DataFrame, modulus: int = 5) -> tuple[DataFrame, Data
     return vectors.where(~is_test), vectors.where(is_test)
 
 
-def _vector_pairs(train: DataFrame, test: DataFrame, metric, n_train: int, n_test: int) -> DataFrame:
-    pairs = NB.cross_pairs(test, train, ["embedding"], id_col="vec_id", label_col="label", train_rows=n_train, test_rows=n_test)
-    return pairs.select(
-        F.col("q_id").alias("query_id"), F.col("n_id").alias("neighbor_id"),
-        F.col("q_label").alias("actual"), F.col("n_label").alias("neighbor_label"),
-        metric(F.col("q_embedding"), F.col("n_embedding")).alias("dist"),
-    )
+def _votes(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The most common label per key, the smallest of several, and how many neighbours voted."""
+    counts = ranked.groupBy(*keys, "neighbor_label").agg(F.sum("copies").alias("votes"))
+    return counts.groupBy(*keys).agg(
+        F.max(F.struct("votes", (-F.col("neighbor_label").cast("long")).alias("least"))).alias("_most"), F.sum("votes").alias("neighbor_count"),
+    ).select(*keys, (-F.col("_most.least")).alias("predicted"), "neighbor_count")
 
 
 def knn_classify(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -42,9 +43,8 @@ def knn_classify(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     train, test = holdout_split(vectors)
     n_train, n_test = train.count(), test.count()
     k_eff = min(k, n_train)
-    ranked = NB.rank_neighbors(_vector_pairs(train, test, vector_euclidean, n_train, n_test), max(k_eff, 1))
-    ranked = ranked.where(F.col("rank") <= F.lit(k_eff))
-    votes = NB.plurality_vote(ranked, ["query_id"])
+    ranked = nearest_vectors(test, train, "euclidean", max(k_eff, 1), n_train, n_test)
+    votes = _votes(ranked.where(F.col("rank") <= F.lit(k_eff)), ["query_id"])
     t = test.select(F.col("vec_id"), F.col("label").alias("actual"))
     out = t.join(votes, t["vec_id"] == votes["query_id"], "left")
     return out.select(
@@ -59,9 +59,8 @@ def knn_classify_cosine_accuracy(spark: SparkSession, folder: str, ks=COSINE_KS)
     train, test = holdout_split(vectors)
     n_train, n_test = train.count(), test.count()
     kk = NB.effective_ks(ks, n_train)
-    ranked = NB.rank_neighbors(_vector_pairs(train, test, vector_cosine, n_train, n_test), max(max(k for _, k in kk), 1))
-    per_k = NB.neighbors_for_ks(ranked, kk)
-    votes = NB.plurality_vote(per_k, ["k_requested", "query_id"])
+    ranked = nearest_vectors(test, train, "cosine", max(max(k for _, k in kk), 1), n_train, n_test)
+    votes = _votes(NB.neighbors_for_ks(ranked, kk), ["k_requested", "query_id"])
     k_df = NB.k_table(spark, kk)
     t = NB.with_ks(test.select(F.col("vec_id").alias("query_id"), F.col("label").alias("actual")), kk)
     scored = t.join(votes, ["k_requested", "query_id"], "left")
