@@ -45,7 +45,9 @@ def test_profiles_give_the_neighbours_of_a_scan(spark, monkeypatch, cell, metric
     assert "2-nan" not in {row[0] for row in summary(merged)}
 
 
-def test_both_sides_may_stem_from_one_table(spark):
+@pytest.mark.parametrize("cell", [1 << 17, 50])
+def test_both_sides_may_stem_from_one_table(spark, monkeypatch, cell):
+    monkeypatch.setattr(profile_search, "CELL_PROFILES", cell)
     sides = materialize(split_sides(materialize(spark.createDataFrame(_rows(300, 1), SCHEMA))))
     train, test = (sides.where(F.col("side") == side).drop("side") for side in ("train", "test"))
     found = profile_search.nearest_profiles(test, train, SPEC, 3)
