@@ -28,7 +28,7 @@ def _rows(count: int, seed: int) -> list[tuple]:
     return [*rows, (f"{seed}-nan", float("nan"), 1.0, 3, 7.0, "é", "a", 9.0), (f"{seed}-far", -500.0, 1e6, 3, 7.0, "?", "a", 9.0)]
 
 
-@pytest.mark.parametrize(("cell", "metric", "k"), [(1 << 17, "mixed", 7), (100, "mixed", 7), (100, "manhattan", 30), (1 << 17, "mixed", 5000)])
+@pytest.mark.parametrize(("cell", "metric", "k"), [(1 << 17, "mixed", 7), (100, "mixed", 7), (100, "manhattan", 30), (1 << 17, "mixed", 5000), (1 << 17, "cosine", 7), (100, "cosine", 30)])
 def test_profiles_give_the_neighbours_of_a_scan(spark, monkeypatch, cell, metric, k):
     monkeypatch.setattr(profile_search, "CELL_PROFILES", cell)
     monkeypatch.setattr(profile_search, "TASK_QUERIES", 40)
@@ -92,3 +92,14 @@ def _compared(count: int) -> float:
 def test_work_per_query_hardly_grows_with_the_rides():
     few, many = _compared(10_000), _compared(1_000_000)
     assert many < 1.5 * few, (few, many)
+
+
+def test_alike_queries_search_together(monkeypatch):
+    spec, draw, calls = FeatureSpec(("x", "y"), ()), np.random.default_rng(5), []
+    rows, queries = (pa.table({name: draw.random(n) for name in spec.numeric}) for n in (20_000, 6400))
+    compare = profile_search.Leaves._distances
+    monkeypatch.setattr(profile_search.Leaves, "_distances", lambda self, *own: calls.append(1) or compare(self, *own))
+    leaves = profile_search.Leaves(profile_search.Profiles(rows, spec, []), np.ones(20_000, int), spec, "mixed")
+    found = list(leaves.nearest(profile_search.Profiles(queries, spec, []), np.full(6400, np.inf), 3))
+    assert len(np.unique(np.concatenate([own[0] for own in found]))) == 6400
+    assert len(calls) < 6400 / 5
