@@ -64,8 +64,11 @@ def _rejected(lines: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def ingest_feed_files(spark: SparkSession, root: str, folder: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    """Drain the CSV files under ``root`` (``<feed>/<day>/<file>.csv``) into the tables under ``folder``."""
+def ingest_feed_files(spark: SparkSession, root: str, folder: str, checkpoint: str, files_per_batch: int = 1000) -> None:
+    """Drain the CSV files under ``root`` (``<feed>/<day>/<file>.csv``) into the tables under ``folder``.
+
+    Delivered files are small, and a batch writes four tables however few files it has, so it takes many.
+    """
     files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
