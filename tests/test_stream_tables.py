@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from nearfare.sources.feed_lines import WEATHER_LAYOUT
-from nearfare.streaming import feed_files
+from nearfare.sources.tables import RIDES_SCHEMA
+from nearfare.streaming import feed_files, jobs
 
 
 def test_many_small_files_take_one_batch(spark, tmp_path):
@@ -16,3 +18,18 @@ def test_many_small_files_take_one_batch(spark, tmp_path):
     log = feed_files.file_log(spark, str(tmp_path / "out")).collect()
     assert sorted((row.data_rows, row.bad_rows) for row in log) == [(1, 1)] * 12
     assert len(list((tmp_path / "out/files").glob("batch_id=*"))) == 1
+
+
+def _ride(ride: str, price: float, day: int) -> tuple:
+    own = {"id": ride, "price": price, "time_stamp": 0, "landed_at": datetime(2026, 9, day)}
+    return tuple(own.get(name) for name in RIDES_SCHEMA.fieldNames())
+
+
+def test_rides_are_merged_without_keeping_all_in_memory(spark, tmp_path):
+    source, table, progress = (str(tmp_path / name) for name in ("in", "table", "progress"))
+    # b is corrected later, c has two latest versions, and d's newer version comes first.
+    for rides in ([("a", 1.0, 1), ("b", 1.0, 1), ("c", 1.0, 2), ("d", 2.0, 2)], [("b", 3.0, 2), ("c", 4.0, 2), ("d", 1.0, 1), ("a", 1.0, 1)]):
+        spark.createDataFrame([_ride(*ride) for ride in rides], RIDES_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        jobs.ingest_rides(spark, source, table, progress)
+    assert sorted((row.id, row.price) for row in jobs.current_rides(spark, table).collect()) == [("a", 1.0), ("b", 3.0), ("d", 2.0)]
+    assert not os.path.exists(f"{progress}/state")
