@@ -3,26 +3,26 @@
 Three tables, each a folder of per-batch versions (see :mod:`nearfare.streaming.sink`):
 
 * ride state by id: the largest and smallest whole row among the latest
-  versions (``_hi``, ``_lo``); merging a batch into it is ``max`` / ``min`` of
-  the same structs, so the order in which batches arrive does not matter;
+  versions (``_hi``, ``_lo``) of each batch; readers merge them by ``max`` / ``min``
+  of the same structs, so the order in which batches arrive does not matter;
 * slot state by (location, day, hour, half): the reading that sorts first;
 * labelled rows by id, with a ``_deleted`` flag for ids that stopped qualifying.
 
-A batch merges its rides and readings into the state tables, then recomputes the
-labelled rows of every id whose ride changed or whose slot's reading changed.
-Only those ids are read back and written, so a batch costs in proportion to
-what it touches plus the reads of the state tables.
+A batch adds its rides and readings to the state tables, then recomputes the
+labelled rows of every id that landed or whose slot's reading changed. Most late
+readings change no slot. Only those ids are merged and written, so a batch costs
+in proportion to what it touches plus the reads of the state tables.
 """
 
 from __future__ import annotations
 
 import os
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearfare.functions.slots import epoch_micros
 from nearfare.operators.prepare import (
     LABELED_COLUMNS,
     SLOT_KEY,
@@ -31,58 +31,35 @@ from nearfare.operators.prepare import (
     join_time_place,
     ride_slots,
 )
+from nearfare.session import broadcast_if_small
 from nearfare.sources.tables import RIDES_SCHEMA, WEATHER_MEASURES
-from nearfare.streaming.jobs import slot_minimum
+from nearfare.streaming.jobs import merged_rides, ride_versions, slot_minimum
 from nearfare.streaming.sink import batch_writer, has_committed, latest_by_key, read_committed
 
 RIDES, SLOTS, LABELED = "rides", "slots", "labeled"
 SLOT_KEYS = ["location", *SLOT_KEY]
 
 
-def _ride_state(batch: DataFrame) -> DataFrame:
-    rest = [c for c in RIDES_SCHEMA.fieldNames() if c != "id"]
-    v = epoch_micros(F.col("landed_at"))
-    return batch.groupBy("id").agg(
-        F.max(F.struct(v.alias("_v"), *[F.col(c) for c in rest])).alias("_hi"),
-        F.min(F.struct((-v).alias("_v"), *[F.col(c) for c in rest])).alias("_lo"),
-    )
-
-
 def merge_rides(spark: SparkSession, folder: str, rides: DataFrame, batch_id: int) -> DataFrame:
-    """Merge landed ride rows into the ride state; return the changed ids."""
+    """Add the versions of landed rides to the ride state; return their ids."""
     table = os.path.join(folder, RIDES)
-    fresh = _ride_state(rides)
-    if has_committed(spark, table):
-        old = latest_by_key(spark, table, ["id"], ["id", "_hi", "_lo"]).join(fresh.select("id"), "id", "left_semi")
-        fresh = fresh.unionByName(old).groupBy("id").agg(F.max("_hi").alias("_hi"), F.min("_lo").alias("_lo"))
-    batch_writer(table)(fresh, batch_id)
+    batch_writer(table)(ride_versions(rides.select(*RIDES_SCHEMA.fieldNames())), batch_id)
     return read_committed(spark, table, batch_id).select("id")
 
 
 def merge_slots(spark: SparkSession, folder: str, weather: DataFrame, batch_id: int) -> DataFrame:
-    """Merge landed readings into the slot state; return the changed slot keys."""
+    """Merge landed readings into the slot state; return the keys of slots that have another reading now."""
     table = os.path.join(folder, SLOTS)
     fresh = slot_minimum(weather)
     if has_committed(spark, table):
-        old = latest_by_key(spark, table, SLOT_KEYS, [*SLOT_KEYS, "_r"]).join(fresh.select(*SLOT_KEYS), SLOT_KEYS, "left_semi")
-        fresh = fresh.unionByName(old).groupBy(*SLOT_KEYS).agg(F.min("_r").alias("_r"))
+        old = read_committed(spark, table).groupBy(*SLOT_KEYS).agg(F.min("_r").alias("_old"))
+        fresh = fresh.join(old, SLOT_KEYS, "left").where(F.col("_old").isNull() | (F.col("_r") < F.col("_old"))).drop("_old")
     batch_writer(table)(fresh, batch_id)
     return read_committed(spark, table, batch_id).select(*SLOT_KEYS)
 
 
-def _current_rides(spark: SparkSession, folder: str) -> DataFrame:
-    latest = latest_by_key(spark, os.path.join(folder, RIDES), ["id"], ["id", "_hi", "_lo"])
-    rest = [c for c in RIDES_SCHEMA.fieldNames() if c != "id"]
-    agree = F.lit(True)
-    for c in rest:
-        agree = agree & F.col(f"_hi.{c}").eqNullSafe(F.col(f"_lo.{c}"))
-    return latest.where(agree).select(
-        *[F.col("id") if c == "id" else F.col(f"_hi.{c}").alias(c) for c in RIDES_SCHEMA.fieldNames()]
-    )
-
-
 def _current_slots(spark: SparkSession, folder: str) -> DataFrame:
-    latest = latest_by_key(spark, os.path.join(folder, SLOTS), SLOT_KEYS, [*SLOT_KEYS, "_r"])
+    latest = read_committed(spark, os.path.join(folder, SLOTS)).groupBy(*SLOT_KEYS).agg(F.min("_r").alias("_r"))
     return latest.select(*SLOT_KEYS, "_r.time_stamp", *[f"_r.{m}" for m in WEATHER_MEASURES])
 
 
@@ -93,29 +70,23 @@ def refresh_labeled(
     """Recompute and write the labelled rows of every id touched by the batch."""
     if not (has_committed(spark, os.path.join(folder, RIDES)) and has_committed(spark, os.path.join(folder, SLOTS))):
         return
-    rides = ride_slots(fill_defaults(_current_rides(spark, folder)))
+    versions = read_committed(spark, os.path.join(folder, RIDES)).select("id", "_hi", "_lo")
     touched = []
     if changed_ids is not None:
         touched.append(changed_ids.select("id"))
-    if changed_slots is not None:
-        in_slots = rides.join(
-            changed_slots.withColumnRenamed("location", "source"), ["source", *SLOT_KEY], "left_semi"
-        ).select("id")
-        touched.append(in_slots)
+    if changed_slots is not None and not changed_slots.isEmpty():
+        # Any version in such a slot will do: it may be the current one.
+        places = ride_slots(fill_defaults(versions.select("id", "_hi.*")))
+        keys = broadcast_if_small(changed_slots.withColumnRenamed("location", "source"))
+        touched.append(places.join(keys, ["source", *SLOT_KEY], "left_semi").select("id"))
     if not touched:
         return
-    ids = touched[0]
-    for t in touched[1:]:
-        ids = ids.unionByName(t)
-    ids = ids.distinct()
-    live = join_time_place(drop_unpriced(rides.join(ids, "id", "left_semi")), _current_slots(spark, folder))
-    rows = live.select(*LABELED_COLUMNS[:-1], F.col("price").alias("label"), F.lit(False).alias("_deleted"))
+    ids = reduce(DataFrame.unionByName, touched).distinct()
+    rides = ride_slots(fill_defaults(merged_rides(versions.join(ids, "id", "left_semi"))))
+    live = join_time_place(drop_unpriced(rides), _current_slots(spark, folder))
+    rows = live.select(*LABELED_COLUMNS[:-1], F.col("price").alias("label"))
     # Refreshes from different streams share this table; the version orders them by when they ran.
-    version = F.lit(time.time_ns()).alias("_version")
-    gone = ids.join(rows.select("id"), "id", "left_anti")
-    blanks = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns if c not in ("id", "_deleted")]
-    tombstones = gone.select("id", *blanks, F.lit(True).alias("_deleted")).select(*rows.columns)
-    out = rows.unionByName(tombstones).select("*", version)
+    out = ids.join(rows, "id", "left").withColumns({"_deleted": F.col("label").isNull(), "_version": F.lit(time.time_ns())})
     batch_writer(os.path.join(folder, LABELED))(out, batch_id)
 
 
@@ -143,9 +114,9 @@ def upsert_labeled_rides(rides: DataFrame, weather: DataFrame, cutoff: str, fold
     c = F.lit(cutoff).cast("timestamp_ntz")
     before_r, before_w = rides.where(F.col("landed_at") < c), weather.where(F.col("landed_at") < c)
     after_r, after_w = rides.where(F.col("landed_at") >= c), weather.where(F.col("landed_at") >= c)
-    merge_rides(spark, folder, before_r, 0)
+    ids = merge_rides(spark, folder, before_r, 0)
     merge_slots(spark, folder, before_w, 0)
-    refresh_labeled(spark, folder, 0, changed_ids=_current_rides(spark, folder).select("id"))
+    refresh_labeled(spark, folder, 0, changed_ids=ids)
     apply_batch(spark, folder, 1, after_r, after_w)
     return current_labeled(spark, folder)
 
@@ -156,7 +127,8 @@ RIDE_STREAM, WEATHER_STREAM = 1, 2
 
 
 def enrich_streams(
-    spark: SparkSession, ride_source: str, weather_source: str, folder: str, checkpoint: str, files_per_batch: int = 1,
+    spark: SparkSession, ride_source: str, weather_source: str, folder: str, checkpoint: str,
+    ride_files_per_batch: int = 1, weather_files_per_batch: int = 1,
 ) -> None:
     """Drain both landing folders, keeping ride state, slot state and the labelled table current.
 
@@ -175,7 +147,7 @@ def enrich_streams(
     def on_weather(batch: DataFrame, batch_id: int) -> None:
         apply_batch(spark, folder, batch_id * 10 + WEATHER_STREAM, None, batch)
 
-    rides = read_landed(spark, ride_source, RIDES_SCHEMA, files_per_batch)
+    rides = read_landed(spark, ride_source, RIDES_SCHEMA, ride_files_per_batch)
     run_to_completion(rides.writeStream.foreachBatch(on_rides), os.path.join(checkpoint, "rides"))
-    weather = read_landed(spark, weather_source, WEATHER_SCHEMA, files_per_batch)
+    weather = read_landed(spark, weather_source, WEATHER_SCHEMA, weather_files_per_batch)
     run_to_completion(weather.writeStream.foreachBatch(on_weather), os.path.join(checkpoint, "weather"))

@@ -6,8 +6,8 @@ import os
 from datetime import datetime
 
 from nearfare.sources.feed_lines import WEATHER_LAYOUT
-from nearfare.sources.tables import RIDES_SCHEMA
-from nearfare.streaming import feed_files, jobs
+from nearfare.sources.tables import RIDES_SCHEMA, WEATHER_SCHEMA
+from nearfare.streaming import feed_files, jobs, labeled_table
 
 
 def test_many_small_files_take_one_batch(spark, tmp_path):
@@ -33,3 +33,16 @@ def test_rides_are_merged_without_keeping_all_in_memory(spark, tmp_path):
         jobs.ingest_rides(spark, source, table, progress)
     assert sorted((row.id, row.price) for row in jobs.current_rides(spark, table).collect()) == [("a", 1.0), ("b", 3.0), ("d", 2.0)]
     assert not os.path.exists(f"{progress}/state")
+
+
+def test_only_slots_with_another_reading_count_as_changed(spark, tmp_path):
+    def readings(*rows: tuple[str, int]):
+        own = [{"location": place, "time_stamp": at, "landed_at": datetime(2026, 9, 1)} for place, at in rows]
+        return spark.createDataFrame([tuple(row.get(name) for name in WEATHER_SCHEMA.fieldNames()) for row in own], WEATHER_SCHEMA)
+
+    week = 7 * 86_400
+    first = labeled_table.merge_slots(spark, str(tmp_path), readings(("Ost", week), ("é", week)), 0)
+    assert first.count() == 2
+    later = labeled_table.merge_slots(spark, str(tmp_path), readings(("Ost", 2 * week), ("é", 0)), 1)
+    assert [row.location for row in later.collect()] == ["é"]
+    assert labeled_table.merge_slots(spark, str(tmp_path), readings(("Ost", 3 * week)), 2).isEmpty()
