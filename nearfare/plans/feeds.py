@@ -17,7 +17,7 @@ from nearfare.operators.prepare import (
 )
 from nearfare.functions.slots import with_slot
 from nearfare.plans.fares import labeled_table
-from nearfare.session import broadcast_if_small, write_table
+from nearfare.session import broadcast_if_small, task_count, write_table
 from nearfare.sources.feed_lines import RIDE_LAYOUT, WEATHER_LAYOUT, parse_lines, rejected_lines
 from nearfare.sources.tables import (
     WEATHER_MEASURES,
@@ -46,11 +46,13 @@ def quarantine_bad_feed_lines(spark: SparkSession, folder: str, output: str | No
 def duplicate_ride_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ride ids delivered more than once: copies, distinct versions, first and last landing."""
     rides = read_cab_rides(spark, folder)
+    # Equal rows meet in one task, while an id with many versions is divided between tasks.
+    versions = rides.repartition(task_count(rides), "id", "landed_at").groupBy(*rides.columns).agg(F.count(F.lit(1)).alias("copies"))
     return (
-        rides.groupBy("id")
+        versions.groupBy("id")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.struct(*rides.columns)).alias("versions"),
+            F.sum("copies").alias("copies"),
+            F.count(F.lit(1)).alias("versions"),
             F.min("landed_at").alias("first_landed"),
             F.max("landed_at").alias("last_landed"),
         )
