@@ -89,6 +89,27 @@ def weather_slot_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return agg.where(F.col("distinct_readings") > 1)
 
 
+def _distinct_values(df: DataFrame) -> DataFrame:
+    """``column_name`` and number of ``distinct_values`` of every column that has any.
+
+    Values are first reduced to distinct ones among some rows, then among all, in as many
+    tasks as the rows ask for, so that no task must remember more values as the table grows.
+    """
+
+    def text(field: T.StructField):
+        # 0 and -0 are one value.
+        floating = isinstance(field.dataType, (T.FloatType, T.DoubleType))
+        return (F.col(field.name) + F.lit(0).cast(field.dataType) if floating else F.col(field.name)).cast("string")
+
+    tasks = task_count(df)
+    values = F.array(*(F.struct(F.lit(f.name).alias("column_name"), text(f).alias("value")) for f in df.schema.fields))
+    # Many more shares than tasks, so that tasks get about as many rows each.
+    share = F.pmod(F.xxhash64(*df.columns), F.lit(16 * tasks))
+    some = df.select("*", share.alias("share")).repartition(tasks, "share").select("share", F.inline(values)).where(F.col("value").isNotNull())
+    distinct = some.groupBy("share", "column_name", "value").agg(F.lit(1)).select("column_name", "value")
+    return distinct.repartition(tasks, "column_name", "value").distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+
+
 def _profile(df: DataFrame, table_name: str) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for f in df.schema.fields:
@@ -99,20 +120,19 @@ def _profile(df: DataFrame, table_name: str) -> DataFrame:
             F.count_if(c.isNull()).alias(f"n_{f.name}"),
             (F.count_if(F.isnan(c)) if floating else F.lit(0).cast("long")).alias(f"x_{f.name}"),
             (F.count_if(c.rlike(r"^\s*$")) if text else F.lit(0).cast("long")).alias(f"b_{f.name}"),
-            F.count_distinct(c).alias(f"d_{f.name}"),
         ]
     wide = df.agg(*aggs)
     entries = [
         F.struct(
-            F.lit(f.name).alias("column_name"), F.col(f"n_{f.name}").alias("nulls"), F.col(f"x_{f.name}").alias("nans"),
-            F.col(f"b_{f.name}").alias("blanks"), F.col(f"d_{f.name}").alias("distinct_values"),
+            F.lit(f.name).alias("column_name"), F.col(f"n_{f.name}").alias("nulls"),
+            F.col(f"x_{f.name}").alias("nans"), F.col(f"b_{f.name}").alias("blanks"),
         )
         for f in df.schema.fields
     ]
-    long = wide.select(F.col("_rows"), F.explode(F.array(*entries)).alias("_e"))
+    long = wide.select(F.col("_rows").alias("rows"), F.inline(F.array(*entries))).join(_distinct_values(df), "column_name", "left")
     return long.select(
-        F.lit(table_name).alias("table_name"), F.col("_e.column_name"), F.col("_rows").alias("rows"),
-        F.col("_e.nulls"), F.col("_e.nans"), F.col("_e.blanks"), F.col("_e.distinct_values"),
+        F.lit(table_name).alias("table_name"), "column_name", "rows",
+        "nulls", "nans", "blanks", F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
     )
 
 
