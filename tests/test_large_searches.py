@@ -7,8 +7,8 @@ from datetime import datetime
 
 import pytest
 
-from nearfare.operators import neighbors, pruned
-from nearfare.plans import fares, insights, variants
+from nearfare.operators import neighbors, profile_search, pruned
+from nearfare.plans import daily_fares, fares, insights, variants
 from nearfare.sources.tables import RIDES_SCHEMA, WEATHER_SCHEMA
 
 PLACES = ["Ost", "é", ""]
@@ -42,3 +42,16 @@ def test_many_pairs_give_the_result_of_a_scan(spark, feeds, monkeypatch, job):
     monkeypatch.setattr(neighbors, "SCAN_PAIR_LIMIT", 0)
     monkeypatch.setattr(pruned, "pruned_neighbors", lambda *_, **__: pytest.fail("the grid holds all training rides in every task"))
     assert scanned and sorted(map(tuple, job(spark, feeds).collect())) == scanned
+
+
+@pytest.mark.parametrize(
+    ("job", "cell"),
+    [
+        (daily_fares.daily_fare_run, 300),
+    ],
+)
+def test_profiles_in_several_cells_give_the_result_of_a_scan(spark, feeds, monkeypatch, job, cell):
+    scanned = sorted(map(tuple, job(spark, feeds).collect()), key=str)
+    monkeypatch.setattr(neighbors, "SCAN_PAIR_LIMIT", 0)
+    monkeypatch.setattr(profile_search, "CELL_PROFILES", cell)
+    assert scanned and sorted(map(tuple, job(spark, feeds).collect()), key=str) == scanned
