@@ -48,6 +48,7 @@ def test_many_pairs_give_the_result_of_a_scan(spark, feeds, monkeypatch, job):
     ("job", "cell"),
     [
         (daily_fares.daily_fare_run, 300),
+        (fares.knn_sweep, 300),
     ],
 )
 def test_profiles_in_several_cells_give_the_result_of_a_scan(spark, feeds, monkeypatch, job, cell):
