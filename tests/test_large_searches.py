@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from nearfare.operators import neighbors, profile_search, pruned
-from nearfare.plans import daily_fares, fares, insights, variants
+from nearfare.plans import daily_fares, fares, insights, variants, weather_effects
 from nearfare.sources.tables import RIDES_SCHEMA, WEATHER_SCHEMA
 
 PLACES = ["Ost", "é", ""]
@@ -49,6 +49,7 @@ def test_many_pairs_give_the_result_of_a_scan(spark, feeds, monkeypatch, job):
     [
         (daily_fares.daily_fare_run, 300),
         (fares.knn_sweep, 300),
+        (weather_effects.surge_aware_sweep, 300),
     ],
 )
 def test_profiles_in_several_cells_give_the_result_of_a_scan(spark, feeds, monkeypatch, job, cell):
