@@ -50,6 +50,7 @@ def test_many_pairs_give_the_result_of_a_scan(spark, feeds, monkeypatch, job):
         (daily_fares.daily_fare_run, 300),
         (fares.knn_sweep, 300),
         (weather_effects.surge_aware_sweep, 300),
+        (variants.approx_error_quantiles, 3),
     ],
 )
 def test_profiles_in_several_cells_give_the_result_of_a_scan(spark, feeds, monkeypatch, job, cell):
