@@ -53,6 +53,7 @@ def test_many_pairs_give_the_result_of_a_scan(spark, feeds, monkeypatch, job):
         (variants.approx_error_quantiles, 3),
         (variants.choose_k_on_validation, 3),
         (fares.evaluation_report, 3),
+        (fares.fare_knn_mae_sweep, 3),
     ],
 )
 def test_profiles_in_several_cells_give_the_result_of_a_scan(spark, feeds, monkeypatch, job, cell):
