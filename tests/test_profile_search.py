@@ -103,3 +103,19 @@ def test_alike_queries_search_together(monkeypatch):
     found = list(leaves.nearest(profile_search.Profiles(queries, spec, []), np.full(6400, np.inf), 3))
     assert len(np.unique(np.concatenate([own[0] for own in found]))) == 6400
     assert len(calls) < 6400 / 5
+
+
+@pytest.mark.parametrize("cell", [1 << 17, 100])
+def test_summaries_equal_those_of_ranked_neighbours(spark, monkeypatch, cell):
+    monkeypatch.setattr(profile_search, "CELL_PROFILES", cell)
+    # Some labels are missing; a query finds its own row, equal ones and ties.
+    train = spark.createDataFrame(_rows(900, 1) + _rows(900, 1)[:100], SCHEMA).withColumn("label", F.when(F.col("label") > 3, F.col("label")))
+    test, ks = spark.createDataFrame(_rows(120, 2), SCHEMA), [(1, 1), (7, 7), (2000, 1002)]
+    ranked = profile_search.nearest_profiles(test, train, SPEC, 1002)
+    expected = neighbors.neighbor_summary(neighbors.neighbors_for_ks(ranked, ks))
+    found = profile_search.neighbor_summaries(test, train, SPEC, ks)
+    assert found.columns == expected.columns
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    # One row for each cell that a query looks into, not one for each neighbour.
+    lists = profile_search._nearest_lists(test, train, SPEC, 7, ["label"], "id", "mixed")
+    assert lists.count() <= 121 * (1 if cell > 1000 else 16)
